@@ -1,0 +1,19 @@
+"""Reference SQL (DuckDB dialect) that states what some jobs return.
+
+Each ``.sql`` file in this folder is named after the job it describes and
+reads the raw export tables as views of the same names. Tests compare the
+Spark job with the SQL result.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    folder = resources.files(__name__)
+    return {
+        entry.name[: -len(".sql")]: entry.read_text(encoding="utf-8")
+        for entry in folder.iterdir()
+        if entry.name.endswith(".sql")
+    }
