@@ -20,9 +20,16 @@ def _bag(bag: Column | str) -> Column:
     return F.col(bag) if isinstance(bag, str) else bag
 
 
+def bag_keys(bag: Column | str) -> Column:
+    """The keys of a bag, in order. Shared by every lookup in a projection, so
+    the lambda runs once per row and each lookup is a generated-code scan."""
+    return F.transform(_bag(bag), lambda p: p["key"])
+
+
 def first_entry(bag: Column | str, key: str) -> Column:
     """The first entry whose key equals ``key`` exactly; NULL if none."""
-    return F.get(F.filter(_bag(bag), lambda p: p["key"] == F.lit(key)), 0)
+    position = F.array_position(bag_keys(bag), F.lit(key))
+    return F.get(_bag(bag), (position - 1).cast("int"))
 
 
 def double_text(d: Column) -> Column:
