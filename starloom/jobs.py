@@ -28,6 +28,7 @@ from starloom.operators import (
 )
 from starloom.plans import loads, tables, warehouse
 from starloom.sources import exports
+from starloom.streaming import intraday
 
 RAW_ID_COLUMNS = ("user_pseudo_id", "event_timestamp", "event_name", "event_bundle_sequence_id", "table_suffix")
 
@@ -575,3 +576,35 @@ def order_refund_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_active_users_approx(staged(spark, data_dir))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def intraday_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the intraday export into staging, load the daily shards over it,
+    then restart the stream from its checkpoint; returns the staging table."""
+    configure(spark)
+    run_dir = new_run_dir(spark, "intraday")
+    staging_path = f"{run_dir}/stg_events"
+    dates_path = f"{run_dir}/daily_dates"
+    checkpoint = f"{run_dir}/checkpoint"
+    source = table_path(data_dir, "web_events_intraday")
+    intraday.run_intraday_ingest(spark, source, staging_path, dates_path, checkpoint, f"{run_dir}/scratch")
+    intraday.load_daily_over_intraday(spark, staged(spark, data_dir), staging_path, dates_path)
+    intraday.run_intraday_ingest(spark, source, staging_path, dates_path, checkpoint, f"{run_dir}/scratch")
+    schema = staging.staged_event_table(staged(spark, data_dir)).schema
+    return spark.read.schema(schema).parquet(staging_path).select(*staging.STAGED_EVENT_COLUMNS)
+
+
+def intraday_session_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-session rollups of the intraday stream, after a restart from the
+    checkpoint; returns the rollup table."""
+    configure(spark)
+    run_dir = new_run_dir(spark, "intraday-sessions")
+    source = table_path(data_dir, "web_events_intraday")
+    for _ in range(2):
+        intraday.run_session_rollup_stream(spark, source, f"{run_dir}/events", f"{run_dir}/rollups",
+                                           f"{run_dir}/checkpoint", f"{run_dir}/scratch")
+    cols = (*sessions.SESSION_KEYS, *sessions.ROLLUP_COLUMNS)
+    return spark.read.parquet(f"{run_dir}/rollups").select(*cols)

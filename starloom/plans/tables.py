@@ -107,7 +107,7 @@ def merge_upsert(
     cluster_cols: tuple[str, ...] = (),
     search_from: dt.date | None = None,
     keys_stay_in_partition: bool = False,
-) -> None:
+) -> DataFrame:
     """Upsert ``batch`` into a date-partitioned Parquet table on ``key``.
 
     Rows of the target whose key is in the batch are replaced, new keys are
@@ -118,7 +118,7 @@ def merge_upsert(
     ``search_from`` limits the search for older versions to partitions on or
     after that date; ``keys_stay_in_partition`` (a key's date never changes,
     as for immutable events) skips the search and touches only the batch's
-    dates.
+    dates. Returns the batch as written to scratch storage.
     """
     batch_path = _scratch(scratch_dir, "batch")
     batch.write.partitionBy(partition_col).parquet(batch_path)
@@ -126,7 +126,7 @@ def merge_upsert(
     b = spark.read.schema(schema).parquet(batch_path).select(*batch.columns)
     if not _exists(spark, target_path):
         overwrite_partitions(b, target_path, partition_col, cluster_cols)
-        return
+        return b
     target = spark.read.schema(schema).parquet(target_path)
     batch_keys = b.select(key)
     searched = target.select(key, partition_col)
@@ -139,7 +139,7 @@ def merge_upsert(
     touched = touched_dates.distinct().collect()
     dates = [r[0] for r in touched]
     if not dates:
-        return
+        return b
     kept = target.where(F.col(partition_col).isin(*dates)).join(batch_keys, key, "left_anti")
     content_path = _scratch(scratch_dir, "content")
     kept.unionByName(b).select(*batch.columns).write.partitionBy(partition_col).parquet(content_path)
@@ -149,3 +149,4 @@ def merge_upsert(
     for value in dates:
         if value not in present:
             _clear_partition(spark, schema, target_path, partition_col, value)
+    return b
