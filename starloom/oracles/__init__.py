@@ -1,19 +1,40 @@
 """Reference SQL (DuckDB dialect) that states what some jobs return.
 
 Each ``.sql`` file in this folder is named after the job it describes and
-reads the raw export tables as views of the same names. Tests compare the
-Spark job with the SQL result.
+reads the raw export tables as views of the same names. ``{{staged_events}}``
+stands for the staged-event relation and ``{{text:KEY}}`` for the text form
+of event parameter ``KEY``. Tests compare each Spark job with its SQL.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
+_TEXT = re.compile(r"\{\{text:(\w+)\}\}")
+
+
+def _text_form(match: re.Match) -> str:
+    v = f"list_filter(event_params, lambda p: p.key = '{match.group(1)}')[1].value"
+    return (
+        f"coalesce({v}.string_value, CAST({v}.int_value AS VARCHAR), "
+        f"CASE WHEN {v}.double_value = floor({v}.double_value) "
+        f"THEN CAST(CAST({v}.double_value AS BIGINT) AS VARCHAR) "
+        f"ELSE CAST({v}.double_value AS VARCHAR) END)"
+    )
+
+
+def render(sql: str) -> str:
+    folder = resources.files(__name__)
+    if "{{staged_events}}" in sql:
+        sql = sql.replace("{{staged_events}}", folder.joinpath("staged_events.fragment").read_text("utf-8"))
+    return _TEXT.sub(_text_form, sql)
+
 
 def oracle_queries() -> dict[str, str]:
     folder = resources.files(__name__)
     return {
-        entry.name[: -len(".sql")]: entry.read_text(encoding="utf-8")
+        entry.name[: -len(".sql")]: render(entry.read_text(encoding="utf-8"))
         for entry in folder.iterdir()
         if entry.name.endswith(".sql")
     }
