@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -88,11 +88,33 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str,
     )
 
 
+def partition_values(spark: SparkSession, path: str, partition_col: str, data_type) -> list:
+    """Values of ``partition_col`` that have a folder under ``path``, read from
+    the file system listing (no Spark job)."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = f"{partition_col}="
+    raw = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            raw.append(jvm.java.net.URLDecoder.decode(name[len(prefix):], "UTF-8"))
+    if not raw:
+        return []
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    texts = spark.createDataFrame([(v,) for v in raw], StructType([StructField("v", StringType())]))
+    return [r[0] for r in texts.select(F.col("v").cast(data_type)).collect()]
+
+
 def _clear_partition(spark: SparkSession, df_schema, path: str, partition_col: str, value) -> None:
     """Overwrite one partition with no rows (Spark replaces its contents)."""
-    fields = [f for f in df_schema.fields if f.name != partition_col]
     from pyspark.sql.types import StructType
 
+    fields = [f for f in df_schema.fields if f.name != partition_col]
     empty = spark.createDataFrame([], StructType(fields))
     empty.write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
 
@@ -107,6 +129,7 @@ def merge_upsert(
     cluster_cols: tuple[str, ...] = (),
     search_from: dt.date | None = None,
     keys_stay_in_partition: bool = False,
+    prefer_greater: str | None = None,
 ) -> DataFrame:
     """Upsert ``batch`` into a date-partitioned Parquet table on ``key``.
 
@@ -115,38 +138,63 @@ def merge_upsert(
     no copy in its old partition; a partition left empty is cleared. The
     target's columns follow the batch: new columns read NULL on old rows,
     dropped columns disappear (read the table with the batch's schema).
+
     ``search_from`` limits the search for older versions to partitions on or
     after that date; ``keys_stay_in_partition`` (a key's date never changes,
     as for immutable events) skips the search and touches only the batch's
-    dates. Returns the batch as written to scratch storage.
+    dates. With ``prefer_greater``, a stored row whose value in that column
+    is greater than the batch row's is kept instead. Returns the batch as
+    written to scratch storage.
     """
+    schema = batch.schema
     batch_path = _scratch(scratch_dir, "batch")
     batch.write.partitionBy(partition_col).parquet(batch_path)
-    schema = batch.schema
     b = spark.read.schema(schema).parquet(batch_path).select(*batch.columns)
-    if not _exists(spark, target_path):
-        overwrite_partitions(b, target_path, partition_col, cluster_cols)
+    ptype = schema[partition_col].dataType
+    if not path_exists(spark, target_path):
+        _write_content(b, target_path, partition_col, cluster_cols)
         return b
     target = spark.read.schema(schema).parquet(target_path)
-    batch_keys = b.select(key)
-    searched = target.select(key, partition_col)
-    if search_from is not None:
-        searched = searched.where(F.col(partition_col) >= F.lit(search_from))
-    touched_dates = b.select(partition_col)
+    dates = partition_values(spark, batch_path, partition_col, ptype)
     if not keys_stay_in_partition:
-        touched_dates = touched_dates.unionByName(
-            searched.join(batch_keys, key, "left_semi").select(partition_col))
-    touched = touched_dates.distinct().collect()
-    dates = [r[0] for r in touched]
+        searched = target.select(key, partition_col)
+        if search_from is not None:
+            searched = searched.where(F.col(partition_col) >= F.lit(search_from))
+        moved = searched.join(b.select(key), key, "left_semi").select(partition_col).distinct().collect()
+        dates = list(dict.fromkeys(dates + [r[0] for r in moved]))
     if not dates:
         return b
-    kept = target.where(F.col(partition_col).isin(*dates)).join(batch_keys, key, "left_anti")
+    touched = target.where(F.col(partition_col).isin(*dates))
+    incoming = b
+    if prefer_greater is not None:
+        stored = touched.select(key, F.col(prefer_greater).alias("_stored"))
+        incoming = b.join(stored, key, "left").where(
+            F.col("_stored").isNull() | (F.col(prefer_greater) >= F.col("_stored"))
+        ).drop("_stored")
+    kept = touched.join(incoming.select(key), key, "left_anti")
     content_path = _scratch(scratch_dir, "content")
-    kept.unionByName(b).select(*batch.columns).write.partitionBy(partition_col).parquet(content_path)
-    content = spark.read.schema(schema).parquet(content_path)
-    overwrite_partitions(content, target_path, partition_col, cluster_cols)
-    present = {r[0] for r in content.select(partition_col).distinct().collect()}
+    _write_content(kept.unionByName(incoming).select(*batch.columns), content_path, partition_col,
+                   cluster_cols, mode="errorifexists")
+    content = spark.read.schema(schema).parquet(content_path).select(*batch.columns)
+    # Each file of the content folder holds one date, so the swap needs no shuffle.
+    content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        partition_col).parquet(target_path)
+    present = set(partition_values(spark, content_path, partition_col, ptype))
     for value in dates:
         if value not in present:
             _clear_partition(spark, schema, target_path, partition_col, value)
     return b
+
+
+def _write_content(df: DataFrame, path: str, partition_col: str, cluster_cols: tuple[str, ...],
+                   mode: str = "overwrite") -> None:
+    order = (partition_col, *cluster_cols)
+    writer = (
+        df.repartitionByRange(*[F.col(c) for c in order])
+        .sortWithinPartitions(*order)
+        .write.mode(mode)
+        .partitionBy(partition_col)
+    )
+    if mode == "overwrite":
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)

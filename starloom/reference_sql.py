@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) that states what some jobs return.
 
-Each ``.sql`` file in this folder is named after the job it describes and
+Each ``.sql`` file beside the jobs module is named after the job it describes and
 reads the raw export tables as views of the same names. ``{{staged_events}}``
 stands for the staged-event relation and ``{{text:KEY}}`` for the text form
 of event parameter ``KEY``. Tests compare each Spark job with its SQL.
@@ -25,14 +25,14 @@ def _text_form(match: re.Match) -> str:
 
 
 def render(sql: str) -> str:
-    folder = resources.files(__name__)
+    folder = resources.files(__package__)
     if "{{staged_events}}" in sql:
         sql = sql.replace("{{staged_events}}", folder.joinpath("staged_events.fragment").read_text("utf-8"))
     return _TEXT.sub(_text_form, sql)
 
 
 def oracle_queries() -> dict[str, str]:
-    folder = resources.files(__name__)
+    folder = resources.files(__package__)
     return {
         entry.name[: -len(".sql")]: render(entry.read_text(encoding="utf-8"))
         for entry in folder.iterdir()

@@ -18,7 +18,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from starloom.functions.keys import session_key
 from starloom.operators import sessions
 from starloom.operators.staging import STAGED_EVENT_COLUMNS, dedupe_events, event_projection
-from starloom.plans.tables import _exists, merge_upsert, overwrite_partitions
+from starloom.plans.tables import merge_upsert, overwrite_partitions, path_exists
 from starloom.sources.schema import RAW_EVENTS
 
 INTRADAY_PATTERN = r"^intraday_[0-9]{8}$"
@@ -57,18 +57,13 @@ class StagingSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = stage_intraday(batch).select(*self.columns)
-        if _exists(spark, self.daily_dates_path):
+        if path_exists(spark, self.daily_dates_path):
             # One row per calendar day, so broadcasting it is bounded by the calendar.
             done = spark.read.schema(DAILY_DATES_SCHEMA).parquet(self.daily_dates_path)
             rows = rows.join(F.broadcast(done), "event_date_dt", "left_anti")
-        if _exists(spark, self.staging_path):
-            current = spark.read.schema(rows.schema).parquet(self.staging_path).select(
-                "event_id", F.col("table_suffix").alias("_current"))
-            rows = rows.join(current, "event_id", "left").where(
-                F.col("_current").isNull() | (F.col("table_suffix") >= F.col("_current"))
-            ).drop("_current")
         merge_upsert(spark, rows.select(*self.columns), self.staging_path, "event_id", "event_date_dt",
-                     f"{self.scratch_dir}/batch-{batch_id}", keys_stay_in_partition=True)
+                     f"{self.scratch_dir}/batch-{batch_id}", keys_stay_in_partition=True,
+                     prefer_greater="table_suffix")
 
 
 def run_intraday_ingest(spark: SparkSession, intraday_path: str, staging_path: str,
@@ -112,16 +107,9 @@ class SessionRollupSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = stage_intraday(batch)
-        if _exists(spark, self.events_path):
-            current = spark.read.schema(rows.schema).parquet(self.events_path).select(
-                "event_id", F.col("table_suffix").alias("_current"))
-            rows = rows.join(current, "event_id", "left").where(
-                F.col("_current").isNull() | (F.col("table_suffix") >= F.col("_current"))
-            ).drop("_current")
         scratch = f"{self.scratch_dir}/batch-{batch_id}"
-        rows = merge_upsert(spark, rows, self.events_path, "event_id", "event_date_dt", f"{scratch}/events",
-                            keys_stay_in_partition=True)
+        rows = merge_upsert(spark, stage_intraday(batch), self.events_path, "event_id", "event_date_dt",
+                            f"{scratch}/events", keys_stay_in_partition=True, prefer_greater="table_suffix")
         staged = spark.read.schema(rows.schema).parquet(self.events_path).select(*rows.columns)
         touched = rows.where(F.col("ga_session_id").isNotNull()).select(
             session_key("user_pseudo_id", "ga_session_id").alias("_session")).distinct()
