@@ -102,12 +102,29 @@ def partition_values(spark: SparkSession, path: str, partition_col: str, data_ty
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(prefix):
             raw.append(jvm.java.net.URLDecoder.decode(name[len(prefix):], "UTF-8"))
-    if not raw:
-        return []
-    from pyspark.sql.types import StringType, StructField, StructType
+    return [_parse_partition_value(v, data_type) for v in raw]
+
+
+def _parse_partition_value(text: str, data_type):
+    from pyspark.sql.types import DateType, IntegerType, LongType, StringType
+
+    if text == "__HIVE_DEFAULT_PARTITION__":
+        return None
+    if isinstance(data_type, DateType):
+        return dt.date.fromisoformat(text)
+    if isinstance(data_type, (IntegerType, LongType)):
+        return int(text)
+    if isinstance(data_type, StringType):
+        return text
+    raise TypeError(f"unsupported partition column type {data_type}")
+
 
-    texts = spark.createDataFrame([(v,) for v in raw], StructType([StructField("v", StringType())]))
-    return [r[0] for r in texts.select(F.col("v").cast(data_type)).collect()]
+def _in_partitions(partition_col: str, values: list):
+    col = F.col(partition_col)
+    cond = col.isin(*[v for v in values if v is not None])
+    if any(v is None for v in values):
+        cond = cond | col.isNull()
+    return cond
 
 
 def _clear_partition(spark: SparkSession, df_schema, path: str, partition_col: str, value) -> None:
@@ -116,7 +133,8 @@ def _clear_partition(spark: SparkSession, df_schema, path: str, partition_col: s
 
     fields = [f for f in df_schema.fields if f.name != partition_col]
     empty = spark.createDataFrame([], StructType(fields))
-    empty.write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
+    folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+    empty.write.mode("overwrite").parquet(f"{path}/{partition_col}={folder}")
 
 
 def merge_upsert(
@@ -164,7 +182,7 @@ def merge_upsert(
         dates = list(dict.fromkeys(dates + [r[0] for r in moved]))
     if not dates:
         return b
-    touched = target.where(F.col(partition_col).isin(*dates))
+    touched = target.where(_in_partitions(partition_col, dates))
     incoming = b
     if prefer_greater is not None:
         stored = touched.select(key, F.col(prefer_greater).alias("_stored"))

@@ -2,8 +2,9 @@
 
 Each ``.sql`` file beside the jobs module is named after the job it describes and
 reads the raw export tables as views of the same names. ``{{staged_events}}``
-stands for the staged-event relation and ``{{text:KEY}}`` for the text form
-of event parameter ``KEY``. Tests compare each Spark job with its SQL.
+stands for the staged daily events, ``{{staged_intraday}}`` for the staged
+intraday events, and ``{{text:KEY}}`` for the text form of event parameter
+``KEY``. Tests compare each Spark job with its SQL.
 """
 
 from __future__ import annotations
@@ -26,8 +27,12 @@ def _text_form(match: re.Match) -> str:
 
 def render(sql: str) -> str:
     folder = resources.files(__package__)
-    if "{{staged_events}}" in sql:
-        sql = sql.replace("{{staged_events}}", folder.joinpath("staged_events.fragment").read_text("utf-8"))
+    staged = folder.joinpath("staged_events.fragment").read_text("utf-8")
+    daily = staged.replace("__SOURCE__", "web_events").replace(
+        "__SHARDS__", "regexp_full_match(table_suffix, '[0-9]{8}') AND table_suffix >= '20250101'")
+    intraday = staged.replace("__SOURCE__", "web_events_intraday").replace(
+        "__SHARDS__", "regexp_full_match(table_suffix, 'intraday_[0-9]{8}')")
+    sql = sql.replace("{{staged_events}}", daily).replace("{{staged_intraday}}", intraday)
     return _TEXT.sub(_text_form, sql)
 
 

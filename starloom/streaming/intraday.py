@@ -26,13 +26,22 @@ DAILY_DATES_SCHEMA = StructType([StructField("event_date_dt", DateType())])
 
 
 def intraday_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """The intraday export as a file stream with the explicit raw schema."""
-    return (
+    """The intraday export as a file stream with the explicit raw schema.
+
+    ``path`` is the folder new intraday files land in, or a single export
+    file, in which case its folder is watched for files of that name.
+    """
+    reader = (
         spark.readStream.format("parquet")
         .schema(RAW_EVENTS)
         .option("maxFilesPerTrigger", files_per_trigger)
-        .load(path)
     )
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.isFile(hpath):
+        return reader.option("pathGlobFilter", hpath.getName()).load(hpath.getParent().toString())
+    return reader.load(path)
 
 
 def stage_intraday(raw: DataFrame) -> DataFrame:
