@@ -2,8 +2,9 @@
 
 A bag is ``ARRAY<STRUCT<key, value STRUCT<string_value, int_value,
 float_value, double_value>>>``. Keys may repeat, so bags are never turned
-into maps; each lookup is a higher-order ``filter`` over the (short) array,
-evaluated inside the scan's projection with no explode and no shuffle.
+into maps; a lookup finds the first position of the key in the bag's key
+list (computed once per row) inside the scan's projection, with no explode
+and no shuffle.
 """
 
 from __future__ import annotations
@@ -26,12 +27,28 @@ def bag_keys(bag: Column | str) -> Column:
     return F.transform(_bag(bag), lambda p: p["key"])
 
 
-def first_entry(bag: Column | str, key: str) -> Column:
-    """The first entry whose key equals ``key`` exactly; NULL if none."""
-    position = F.array_position(bag_keys(bag), F.lit(key))
+def first_entry(bag: Column | str, key: str, keys: Column | None = None) -> Column:
+    """The first entry whose key equals ``key`` exactly; NULL if none.
+
+    ``keys`` is the bag's key list when a projection has already computed it.
+    """
+    position = F.array_position(keys if keys is not None else bag_keys(bag), F.lit(key))
     return F.get(_bag(bag), (position - 1).cast("int"))
 
 
+def with_entries(df, bag: str, keys_wanted, prefix: str = "_p_"):
+    """Adds one column per wanted key holding that key's first entry.
+
+    The key list is computed once per row and each entry once, in separate
+    projections, so the text and integer forms built on an entry reuse it
+    instead of searching the bag again.
+    """
+    listed = df.withColumn(f"{prefix}keys", bag_keys(bag))
+    return listed.select(
+        "*", *[first_entry(bag, k, F.col(f"{prefix}keys")).alias(f"{prefix}{k}") for k in keys_wanted]
+    ).drop(f"{prefix}keys")
+
+
 def double_text(d: Column) -> Column:
     """A double as text: whole values without a fraction (``100``), others as
     their shortest round-trip decimal (``6999.5``)."""

@@ -64,10 +64,23 @@ def struct_columns() -> list[Column]:
     return cols
 
 
-def event_id_column() -> Column:
+STAGED_PARAMS = (
+    "ga_session_id", "ga_session_number", "transaction_id", "currency", "page_location", "page_title",
+    "page_referrer", "page_path", "campaign", "term", "content", "content_group1", "coupon",
+    "affiliation", "shipping_tier", "engagement_time_msec",
+)
+
+
+def _value(key: str) -> Column:
+    return F.col(f"_p_{key}")["value"]
+
+
+def event_id_column(session_id: Column | None = None) -> Column:
     """Surrogate event key: pseudo id, name, raw microseconds, bundle, stream and
     session id (first ``ga_session_id`` entry's int slot, -1 when absent)."""
-    session = F.coalesce(params.param_slot("event_params", "ga_session_id", "int"), F.lit(-1).cast("long"))
+    if session_id is None:
+        session_id = params.param_slot("event_params", "ga_session_id", "int")
+    session = F.coalesce(session_id, F.lit(-1).cast("long"))
     return sk("user_pseudo_id", "event_name", "event_timestamp", "event_bundle_sequence_id",
               "stream_id", session)
 
@@ -88,28 +101,29 @@ def time_columns() -> list[Column]:
 
 def event_projection(raw: DataFrame) -> DataFrame:
     """One flattened, typed row per raw row (before deduplication)."""
-    ep = "event_params"
-    return raw.select(
-        event_id_column().alias("event_id"),
+    entries = params.with_entries(raw, "event_params", STAGED_PARAMS)
+    text = params.string_form
+    return entries.select(
+        event_id_column(_value("ga_session_id")["int_value"]).alias("event_id"),
         *time_columns(),
         "event_name", "event_value_in_usd", "event_bundle_sequence_id", "user_id", "user_pseudo_id",
         "privacy_info", "user_ltv", "user_properties", "event_params",
-        params.param_slot(ep, "ga_session_id", "int").alias("ga_session_id"),
-        params.param_slot(ep, "ga_session_number", "int").alias("ga_session_number"),
-        params.param_slot(ep, "transaction_id", "string").alias("param_transaction_id"),
-        params.param_slot(ep, "currency", "string").alias("param_currency"),
-        params.param_str(ep, "page_location").alias("page_location"),
-        params.param_str(ep, "page_title").alias("page_title"),
-        params.param_str(ep, "page_referrer").alias("page_referrer"),
-        params.param_str(ep, "page_path").alias("page_path"),
-        params.param_str(ep, "campaign").alias("traffic_campaign"),
-        params.param_str(ep, "term").alias("traffic_term"),
-        params.param_str(ep, "content").alias("traffic_content"),
-        params.param_str(ep, "content_group1").alias("content_group"),
-        params.param_str(ep, "coupon").alias("param_coupon"),
-        params.param_str(ep, "affiliation").alias("param_affiliation"),
-        params.param_str(ep, "shipping_tier").alias("shipping_tier"),
-        params.param_int(ep, "engagement_time_msec").alias("engagement_time_msec"),
+        _value("ga_session_id")["int_value"].alias("ga_session_id"),
+        _value("ga_session_number")["int_value"].alias("ga_session_number"),
+        _value("transaction_id")["string_value"].alias("param_transaction_id"),
+        _value("currency")["string_value"].alias("param_currency"),
+        text(_value("page_location")).alias("page_location"),
+        text(_value("page_title")).alias("page_title"),
+        text(_value("page_referrer")).alias("page_referrer"),
+        text(_value("page_path")).alias("page_path"),
+        text(_value("campaign")).alias("traffic_campaign"),
+        text(_value("term")).alias("traffic_term"),
+        text(_value("content")).alias("traffic_content"),
+        text(_value("content_group1")).alias("content_group"),
+        text(_value("coupon")).alias("param_coupon"),
+        text(_value("affiliation")).alias("param_affiliation"),
+        text(_value("shipping_tier")).alias("shipping_tier"),
+        params.int_form(_value("engagement_time_msec")).alias("engagement_time_msec"),
         *struct_columns(),
         "stream_id", "platform", "items", "table_suffix",
     )

@@ -105,6 +105,16 @@ def partition_values(spark: SparkSession, path: str, partition_col: str, data_ty
     return [_parse_partition_value(v, data_type) for v in raw]
 
 
+def read_partitions(spark: SparkSession, path: str, partition_col: str, values, schema) -> DataFrame:
+    """Read only the listed partitions of a table (others are never listed),
+    keeping the partition column."""
+    folders = [f"{path}/{partition_col}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for v in values]
+    folders = [f for f in folders if path_exists(spark, f)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
 def _parse_partition_value(text: str, data_type):
     from pyspark.sql.types import DateType, IntegerType, LongType, StringType
 
@@ -172,9 +182,9 @@ def merge_upsert(
     if not path_exists(spark, target_path):
         _write_content(b, target_path, partition_col, cluster_cols)
         return b
-    target = spark.read.schema(schema).parquet(target_path)
     dates = partition_values(spark, batch_path, partition_col, ptype)
     if not keys_stay_in_partition:
+        target = spark.read.schema(schema).parquet(target_path)
         searched = target.select(key, partition_col)
         if search_from is not None:
             searched = searched.where(F.col(partition_col) >= F.lit(search_from))
@@ -182,7 +192,7 @@ def merge_upsert(
         dates = list(dict.fromkeys(dates + [r[0] for r in moved]))
     if not dates:
         return b
-    touched = target.where(_in_partitions(partition_col, dates))
+    touched = read_partitions(spark, target_path, partition_col, dates, schema).select(*batch.columns)
     incoming = b
     if prefer_greater is not None:
         stored = touched.select(key, F.col(prefer_greater).alias("_stored"))
@@ -206,10 +216,11 @@ def merge_upsert(
 
 def _write_content(df: DataFrame, path: str, partition_col: str, cluster_cols: tuple[str, ...],
                    mode: str = "overwrite") -> None:
-    order = (partition_col, *cluster_cols)
+    """Write rows of a few touched dates, each file sorted by the clustering
+    columns. No shuffle: an upsert batch is small next to the table, and each
+    task writes one sorted file per date it holds."""
     writer = (
-        df.repartitionByRange(*[F.col(c) for c in order])
-        .sortWithinPartitions(*order)
+        df.sortWithinPartitions(partition_col, *cluster_cols)
         .write.mode(mode)
         .partitionBy(partition_col)
     )
