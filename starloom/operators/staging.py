@@ -129,6 +129,22 @@ def event_projection(raw: DataFrame) -> DataFrame:
     )
 
 
+# Order among rows sharing an event id: the latest shard wins; conflicting
+# copies within one shard are settled by their published columns, compared in
+# this order (greater first, NULL last), so reruns always keep the same row.
+TIE_BREAK_COLUMNS = (
+    "event_date_dt", "user_id", "page_location", "page_title", "page_referrer", "device_category",
+    "device_operating_system", "device_web_browser", "geo_country", "geo_region", "geo_city",
+    "traffic_source_source", "traffic_source_medium", "traffic_campaign", "traffic_term",
+    "traffic_content", "ga_session_number", "param_transaction_id", "param_currency",
+    "ecommerce_purchase_revenue", "ecommerce_refund_value", "platform",
+)
+
+
+def dedupe_order() -> list[Column]:
+    return [F.col("table_suffix").desc()] + [F.col(c).desc_nulls_last() for c in TIE_BREAK_COLUMNS]
+
+
 def dedupe_events(projected: DataFrame) -> DataFrame:
     """One row per ``event_id``, preferring the greatest shard suffix.
 
@@ -136,7 +152,7 @@ def dedupe_events(projected: DataFrame) -> DataFrame:
     shuffle, so many copies of one event collapse map-side, and leaves the
     columns top-level so later projections prune them.
     """
-    w = Window.partitionBy("event_id").orderBy(F.col("table_suffix").desc())
+    w = Window.partitionBy("event_id").orderBy(*dedupe_order())
     return (
         projected.withColumn("_copy", F.row_number().over(w))
         .where(F.col("_copy") == 1)
