@@ -101,3 +101,11 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Location of one input table in a folder of Parquet exports."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def materialize(df):
+    """Write ``df`` to the reliable checkpoint folder and cut its lineage, so
+    several consumers read it instead of recomputing it (and a lost executor
+    costs a re-read, not a recomputation)."""
+    storage_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.config import materialize
 from starloom.functions import keys
 from starloom.operators.staging import event_context_keys, stage_items
 
@@ -26,6 +27,27 @@ def _order() -> Column:
     return F.struct(F.col("event_timestamp_utc"), F.col("event_id"))
 
 
+ORDER_EVENT_COLUMNS = (
+    "event_id", "event_name", "event_date_dt", "event_timestamp_utc", "user_pseudo_id", "ga_session_id",
+    TXN, "param_currency", "param_coupon", "param_affiliation", "shipping_tier",
+    "ecommerce_purchase_revenue", "ecommerce_tax_value", "ecommerce_shipping_value",
+    "ecommerce_refund_value", "items", "device_category", "device_operating_system",
+    "device_operating_system_version", "device_web_browser", "device_web_browser_version",
+    "geo_country", "geo_region", "geo_city", "traffic_source_source", "traffic_source_medium",
+    "traffic_campaign", "traffic_content", "traffic_term",
+)
+
+
+def order_events(staged: DataFrame) -> DataFrame:
+    """Purchase and refund events with a transaction id, written once to the
+    checkpoint folder: every order table reads this small slice several times
+    (latest purchase, lines, refunds) instead of re-staging all events."""
+    return materialize(
+        staged.where(F.col("event_name").isin("purchase", "refund") & F.col(TXN).isNotNull())
+        .select(*ORDER_EVENT_COLUMNS)
+    )
+
+
 def purchases(staged: DataFrame) -> DataFrame:
     """Purchase events with a transaction id (an empty id counts)."""
     return staged.where((F.col("event_name") == "purchase") & F.col(TXN).isNotNull())
@@ -134,6 +156,7 @@ def latest_purchases(staged: DataFrame) -> DataFrame:
 def fact_order(staged: DataFrame) -> DataFrame:
     """One row per transaction from its latest purchase, with line rollups,
     refunds, net revenue and flags."""
+    staged = order_events(staged)
     lines = dedupe_order_lines(purchase_lines(staged))
     joined = (
         latest_purchases(staged)
@@ -190,6 +213,7 @@ def fact_order_item(staged: DataFrame, items_dim: DataFrame) -> DataFrame:
     refund. The product dimension is joined on its key; adaptive execution
     broadcasts it when its measured size is small enough.
     """
+    staged = order_events(staged)
     lines = dedupe_order_lines(purchase_lines(staged))
     dim = items_dim.select(
         "item_key",
