@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text that stands for a NULL input inside a surrogate key, so that NULL and ''
-# hash differently and a key is never NULL (the widely used dbt_utils convention).
+# hash differently and a key is never NULL (a widely used surrogate-key convention).
 NULL_SENTINEL = "_dbt_utils_surrogate_key_null_"
 
 

@@ -46,17 +46,17 @@ def build_tables(spark: SparkSession, raw_daily: DataFrame, root: str,
     configure(spark)
     paths: dict[str, str] = {}
     wide = staging.stage_events(raw_daily)
-    paths["stg_ga4_events"] = f"{root}/stg_ga4_events"
-    write_staging(spark, wide, paths["stg_ga4_events"])
-    st = read_staging(spark, paths["stg_ga4_events"], wide.schema).select(*wide.columns)
+    paths["stg_events"] = f"{root}/stg_events"
+    write_staging(spark, wide, paths["stg_events"])
+    st = read_staging(spark, paths["stg_events"], wide.schema).select(*wide.columns)
 
     def rebuild(name: str, df: DataFrame) -> DataFrame:
         paths[name] = f"{root}/{name}"
         df.write.mode("overwrite").parquet(paths[name])
         return spark.read.schema(df.schema).parquet(paths[name])
 
-    items = rebuild("stg_ga4_items", staging.stage_items(st))
-    rebuild("stg_ga4_users", dimensions.stage_users(st))
+    items = rebuild("stg_items", staging.stage_items(st))
+    rebuild("stg_users", dimensions.stage_users(st))
     rebuild("dim_date", dimensions.dim_date_for_events(st, settings.date_spine_future_days,
                                                        settings.fiscal_year_start_month))
     rebuild("dim_device", dimensions.dim_device(st))
@@ -107,9 +107,9 @@ def declared_checks(spark: SparkSession, raw: DataFrame, snapshots: DataFrame,
     checks["user_snapshots.not_null.pseudo_user_id"] = quality.null_rows(snapshots, "pseudo_user_id")
     checks["user_snapshots.unique.pseudo_user_id"] = quality.duplicate_rows(snapshots, "pseudo_user_id")
     not_null = {
-        "stg_ga4_events": ("event_id", "event_date_dt", "event_timestamp_utc", "event_name"),
-        "stg_ga4_items": ("event_id", "item_index", "item_key", "event_item_key"),
-        "stg_ga4_users": ("user_key", "user_pseudo_id"),
+        "stg_events": ("event_id", "event_date_dt", "event_timestamp_utc", "event_name"),
+        "stg_items": ("event_id", "item_index", "item_key", "event_item_key"),
+        "stg_users": ("user_key", "user_pseudo_id"),
         "fact_event": ("event_id", "user_key", "date_key", "event_timestamp_utc"),
         "fact_pageview": ("event_id", "page_key", "user_key", "session_key"),
         "fact_sessions": ("session_key", "user_key", "session_start_ts"),
@@ -120,7 +120,7 @@ def declared_checks(spark: SparkSession, raw: DataFrame, snapshots: DataFrame,
         "dim_date": ("date_key",),
     }
     unique = {
-        "stg_ga4_events": "event_id", "stg_ga4_items": "event_item_key", "stg_ga4_users": "user_key",
+        "stg_events": "event_id", "stg_items": "event_item_key", "stg_users": "user_key",
         "fact_event": "event_id", "fact_pageview": "event_id", "fact_sessions": "session_key",
         "fact_order": "order_key", "fact_order_item": "order_item_key", "dim_device": "device_key",
         "dim_geo": "geo_key", "dim_items": "item_key", "dim_traffic": "traffic_key",
@@ -132,7 +132,7 @@ def declared_checks(spark: SparkSession, raw: DataFrame, snapshots: DataFrame,
     for name, col in unique.items():
         checks[f"{name}.unique.{col}"] = quality.duplicate_rows(t[name], col)
     relationships = (
-        ("stg_ga4_items", "event_id", "stg_ga4_events", "event_id"),
+        ("stg_items", "event_id", "stg_events", "event_id"),
         ("fact_pageview", "page_key", "dim_page", "page_key"),
         ("fact_order_item", "order_key", "fact_order", "order_key"),
         ("fact_order_item", "item_key", "dim_items", "item_key"),
@@ -149,7 +149,7 @@ def declared_checks(spark: SparkSession, raw: DataFrame, snapshots: DataFrame,
 
 def _key_of(table: str) -> str:
     return {
-        "stg_ga4_items": "event_item_key", "fact_pageview": "event_id", "fact_order_item": "order_item_key",
+        "stg_items": "event_item_key", "fact_pageview": "event_id", "fact_order_item": "order_item_key",
         "fact_event": "event_id", "fact_sessions": "session_key",
     }[table]
 

@@ -36,7 +36,7 @@ def render(sql: str) -> str:
     return _TEXT.sub(_text_form, sql)
 
 
-def oracle_queries() -> dict[str, str]:
+def reference_queries() -> dict[str, str]:
     folder = resources.files(__package__)
     return {
         entry.name[: -len(".sql")]: render(entry.read_text(encoding="utf-8"))
