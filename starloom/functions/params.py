@@ -14,9 +14,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLOTS = ("string", "int", "double", "float")
-
-
 def _bag(bag: Column | str) -> Column:
     return F.col(bag) if isinstance(bag, str) else bag
 

@@ -129,14 +129,6 @@ def _parse_partition_value(text: str, data_type):
     raise TypeError(f"unsupported partition column type {data_type}")
 
 
-def _in_partitions(partition_col: str, values: list):
-    col = F.col(partition_col)
-    cond = col.isin(*[v for v in values if v is not None])
-    if any(v is None for v in values):
-        cond = cond | col.isNull()
-    return cond
-
-
 def _clear_partition(spark: SparkSession, df_schema, path: str, partition_col: str, value) -> None:
     """Overwrite one partition with no rows (Spark replaces its contents)."""
     from pyspark.sql.types import StructType

@@ -3,7 +3,6 @@ calendar, word casing and parameter lookups."""
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from starloom.functions import labels, params, urls

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from starloom.operators import dimensions, events, orders, pageviews, sessions, staging
 from tests.rows import frame, golden_events
