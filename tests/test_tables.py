@@ -5,7 +5,6 @@ import datetime as dt
 import os
 import tempfile
 
-
 from starloom.operators import events, orders, sessions, staging
 from starloom.plans import loads, tables
 from tests.rows import frame, golden_events
