@@ -130,13 +130,13 @@ def event_projection(raw: DataFrame) -> DataFrame:
 
 
 # Order among rows sharing an event id: the latest shard wins; conflicting
-# copies within one shard are settled by their published columns, compared in
-# this order (greater first, NULL last), so reruns always keep the same row.
+# copies within one shard are settled by plain export fields, compared in this
+# order (greater first, NULL last), so reruns always keep the same row. Only
+# fields read straight from the export are used, so the tie-break adds no
+# parameter parsing to jobs that do not need those columns.
 TIE_BREAK_COLUMNS = (
-    "event_date_dt", "user_id", "page_location", "page_title", "page_referrer", "device_category",
-    "device_operating_system", "device_web_browser", "geo_country", "geo_region", "geo_city",
-    "traffic_source_source", "traffic_source_medium", "traffic_campaign", "traffic_term",
-    "traffic_content", "ga_session_number", "param_transaction_id", "param_currency",
+    "event_date_dt", "user_id", "device_category", "device_operating_system", "device_web_browser",
+    "geo_country", "geo_region", "geo_city", "traffic_source_source", "traffic_source_medium",
     "ecommerce_purchase_revenue", "ecommerce_refund_value", "platform",
 )
 

@@ -17,9 +17,23 @@ DAILY_SUFFIX = r"^[0-9]{8}$"
 INTRADAY_SUFFIX = r"^intraday_[0-9]{8}$"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan yields fewer splits
+    than that (an export written as one large row group reads as one task).
+
+    Parameter parsing, hashing and URL patterns then run in parallel; only
+    the columns a job uses are moved, since projections are pushed below the
+    repartition. Inputs with enough splits are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """All rows of an event export (daily or intraday) with the raw schema."""
-    return spark.read.schema(RAW_EVENTS).parquet(path)
+    return spread(spark.read.schema(RAW_EVENTS).parquet(path))
 
 
 def read_user_snapshots(spark: SparkSession, path: str) -> DataFrame:
