@@ -180,6 +180,7 @@ def merge_upsert(
         searched = target.select(key, partition_col)
         if search_from is not None:
             searched = searched.where(F.col(partition_col) >= F.lit(search_from))
+        # Distinct dates only: bounded by the calendar, not by the data.
         moved = searched.join(b.select(key), key, "left_semi").select(partition_col).distinct().collect()
         dates = list(dict.fromkeys(dates + [r[0] for r in moved]))
     if not dates:
