@@ -3,7 +3,7 @@
 Each ``.sql`` file beside the jobs module is named after the job it describes and
 reads the raw export tables as views of the same names. ``{{staged_events}}``
 stands for the staged daily events, ``{{staged_intraday}}`` for the staged
-intraday events, and ``{{text:KEY}}`` for the text form of event parameter
+intraday events, ``{{staged_items}}`` for their product lines, and ``{{text:KEY}}`` for the text form of event parameter
 ``KEY``. Tests compare each Spark job with its SQL.
 """
 
@@ -32,6 +32,8 @@ def render(sql: str) -> str:
         "__SHARDS__", "regexp_full_match(table_suffix, '[0-9]{8}') AND table_suffix >= '20250101'")
     intraday = staged.replace("__SOURCE__", "web_events_intraday").replace(
         "__SHARDS__", "regexp_full_match(table_suffix, 'intraday_[0-9]{8}')")
+    items = folder.joinpath("staged_items.fragment").read_text("utf-8")
+    sql = sql.replace("{{staged_items}}", items)
     sql = sql.replace("{{staged_events}}", daily).replace("{{staged_intraday}}", intraday)
     return _TEXT.sub(_text_form, sql)
 
