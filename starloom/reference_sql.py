@@ -13,6 +13,23 @@ import re
 from importlib import resources
 
 _TEXT = re.compile(r"\{\{text:(\w+)\}\}")
+_PAGE_KEY = re.compile(r"\{\{page_key:(\w+)\}\}")
+
+
+def _page_key(match: re.Match) -> str:
+    u = match.group(1)
+    host = f"CASE WHEN regexp_matches({u}, '^https?://([^/]+)') THEN regexp_extract({u}, '^https?://([^/]+)', 1) END"
+    raw_path = f"regexp_extract({u}, '^https?://[^/]+(/[^?#]*)', 1)"
+    trimmed = f"CASE WHEN ends_with({raw_path}, '/') THEN left({raw_path}, length({raw_path}) - 1) ELSE {raw_path} END"
+    path = f"CASE WHEN ({trimmed}) = '' THEN '/' ELSE {trimmed} END"
+    query = f"CASE WHEN strpos({u}, '?') > 0 THEN regexp_extract({u}, '\\?([^#]*)', 1) END"
+    name = "lower(split_part(kv, '=', 1))"
+    clean = (
+        f"array_to_string(list_filter(string_split(coalesce({query}, ''), '&'), lambda kv: "
+        f"NOT (starts_with({name}, 'utm_') OR {name} IN ('gclid', 'fbclid', 'msclkid'))), '&')"
+    )
+    return (f"CASE WHEN {u} IS NULL THEN NULL ELSE "
+            f"md5(concat_ws('|', lower(coalesce({host}, '')), {path}, {clean})) END")
 
 
 def _text_form(match: re.Match) -> str:
@@ -35,7 +52,7 @@ def render(sql: str) -> str:
     items = folder.joinpath("staged_items.fragment").read_text("utf-8")
     sql = sql.replace("{{staged_items}}", items)
     sql = sql.replace("{{staged_events}}", daily).replace("{{staged_intraday}}", intraday)
-    return _TEXT.sub(_text_form, sql)
+    return _TEXT.sub(_text_form, _PAGE_KEY.sub(_page_key, sql))
 
 
 def reference_queries() -> dict[str, str]:
