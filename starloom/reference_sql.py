@@ -13,11 +13,10 @@ import re
 from importlib import resources
 
 _TEXT = re.compile(r"\{\{text:(\w+)\}\}")
-_PAGE_KEY = re.compile(r"\{\{page_key:(\w+)\}\}")
+_URL = re.compile(r"\{\{(page_key|url_domain|url_path|url_query|url_clean_query):(\w+)\}\}")
 
 
-def _page_key(match: re.Match) -> str:
-    u = match.group(1)
+def _url_parts(u: str) -> dict[str, str]:
     host = f"CASE WHEN regexp_matches({u}, '^https?://([^/]+)') THEN regexp_extract({u}, '^https?://([^/]+)', 1) END"
     raw_path = f"regexp_extract({u}, '^https?://[^/]+(/[^?#]*)', 1)"
     trimmed = f"CASE WHEN ends_with({raw_path}, '/') THEN left({raw_path}, length({raw_path}) - 1) ELSE {raw_path} END"
@@ -28,8 +27,10 @@ def _page_key(match: re.Match) -> str:
         f"array_to_string(list_filter(string_split(coalesce({query}, ''), '&'), lambda kv: "
         f"NOT (starts_with({name}, 'utm_') OR {name} IN ('gclid', 'fbclid', 'msclkid'))), '&')"
     )
-    return (f"CASE WHEN {u} IS NULL THEN NULL ELSE "
-            f"md5(concat_ws('|', lower(coalesce({host}, '')), {path}, {clean})) END")
+    domain = f"lower(coalesce({host}, ''))"
+    key = f"CASE WHEN {u} IS NULL THEN NULL ELSE md5(concat_ws('|', {domain}, {path}, {clean})) END"
+    return {"page_key": key, "url_domain": domain, "url_path": path, "url_query": query,
+            "url_clean_query": clean}
 
 
 def _text_form(match: re.Match) -> str:
@@ -42,6 +43,10 @@ def _text_form(match: re.Match) -> str:
     )
 
 
+def _url(match: re.Match) -> str:
+    return f"({_url_parts(match.group(2))[match.group(1)]})"
+
+
 def render(sql: str) -> str:
     folder = resources.files(__package__)
     staged = folder.joinpath("staged_events.fragment").read_text("utf-8")
@@ -52,7 +57,7 @@ def render(sql: str) -> str:
     items = folder.joinpath("staged_items.fragment").read_text("utf-8")
     sql = sql.replace("{{staged_items}}", items)
     sql = sql.replace("{{staged_events}}", daily).replace("{{staged_intraday}}", intraday)
-    return _TEXT.sub(_text_form, _PAGE_KEY.sub(_page_key, sql))
+    return _TEXT.sub(_text_form, _URL.sub(_url, sql))
 
 
 def reference_queries() -> dict[str, str]:
