@@ -60,10 +60,24 @@ def render(sql: str) -> str:
     return _TEXT.sub(_text_form, _URL.sub(_url, sql))
 
 
-def reference_queries() -> dict[str, str]:
+# Jobs whose result is, row for row, the table another job builds in one
+# pass: daily loads, rewrites and layouts of the same data.
+EQUIVALENT = {
+    "fact_event_incremental_load": "fact_event",
+    "fact_sessions_incremental_load": "fact_sessions",
+    "fact_order_incremental_load": "fact_order",
+    "write_clustered_facts": "fact_event",
+    "overwrite_dimension_tables": "dim_geo",
+}
+
+
+def reference_queries(include_equivalents: bool = True) -> dict[str, str]:
     folder = resources.files(__package__)
-    return {
+    queries = {
         entry.name[: -len(".sql")]: render(entry.read_text(encoding="utf-8"))
         for entry in folder.iterdir()
         if entry.name.endswith(".sql")
     }
+    if include_equivalents:
+        queries.update({name: queries[same] for name, same in EQUIVALENT.items()})
+    return queries
