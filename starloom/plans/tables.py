@@ -150,6 +150,7 @@ def merge_upsert(
     search_from: dt.date | None = None,
     keys_stay_in_partition: bool = False,
     prefer_greater: str | None = None,
+    keys_only_move_earlier: bool = False,
 ) -> DataFrame:
     """Upsert ``batch`` into a date-partitioned Parquet table on ``key``.
 
@@ -162,7 +163,9 @@ def merge_upsert(
     ``search_from`` limits the search for older versions to partitions on or
     after that date; ``keys_stay_in_partition`` (a key's date never changes,
     as for immutable events) skips the search and touches only the batch's
-    dates. With ``prefer_greater``, a stored row whose value in that column
+    dates; ``keys_only_move_earlier`` (a key's date can only decrease, as a
+    session's start when earlier events arrive) searches only partitions on or
+    after the batch's first date. With ``prefer_greater``, a stored row whose value in that column
     is greater than the batch row's is kept instead. Returns the batch as
     written to scratch storage.
     """
@@ -178,6 +181,9 @@ def merge_upsert(
     if not keys_stay_in_partition:
         target = spark.read.schema(schema).parquet(target_path)
         searched = target.select(key, partition_col)
+        if keys_only_move_earlier and dates and None not in dates:
+            first = min(dates)
+            search_from = first if search_from is None else max(search_from, first)
         if search_from is not None:
             searched = searched.where(F.col(partition_col) >= F.lit(search_from))
         # Distinct dates only: bounded by the calendar, not by the data.

@@ -82,3 +82,22 @@ def test_daily_order_loads_reach_old_orders(spark):
 
 def test_daily_event_loads_equal_full_build(spark):
     _equal_to_full(spark, loads.FACT_EVENT, events.fact_event)
+
+
+def test_session_moved_by_a_late_event_leaves_no_copy(spark):
+    from tests.rows import event, param
+
+    rows = [
+        event("u9", "page_view", "2021-01-27 10:00:00", 77, [param("page_location", "https://a.example/x")]),
+        event("u9", "page_view", "2021-01-27 10:05:00", 77),
+        # An app event from the evening before that reaches a later shard.
+        event("u9", "session_start", "2021-01-26 23:00:00", 77, suffix="20210128"),
+        event("u8", "page_view", "2021-01-28 09:00:00", 5),
+    ]
+    raw = frame(spark, rows)
+    run_dir = tempfile.mkdtemp(prefix="moved-", dir="/tmp")
+    loaded = loads.replay_daily_loads(spark, raw, loads.FACT_SESSIONS, run_dir)
+    full = sessions.fact_sessions(staging.stage_events(raw))
+    assert _rows(loaded) == _rows(full.select(*loaded.columns))
+    moved = [r for r in loaded.collect() if r.user_pseudo_id == "u9"]
+    assert len(moved) == 1 and moved[0].session_start_date == dt.date(2021, 1, 26)
