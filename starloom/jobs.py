@@ -43,11 +43,13 @@ def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_intraday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the intraday export, as stored."""
     configure(spark)
     return exports.read_events(spark, table_path(data_dir, "web_events_intraday"))
 
 
 def raw_daily(spark: SparkSession, data_dir: str, start_date: str = DEFAULT.start_date) -> DataFrame:
+    """Daily shards from ``start_date`` on (intraday and malformed suffixes skipped)."""
     return exports.scan_daily_shards(raw_events(spark, data_dir), start_date)
 
 
@@ -57,10 +59,12 @@ def staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product lines of the staged events."""
     return staging.stage_items(staged(spark, data_dir))
 
 
 def user_snapshots_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily user snapshots, as stored."""
     configure(spark)
     return exports.read_user_snapshots(spark, table_path(data_dir, "user_snapshots"))
 
@@ -89,6 +93,7 @@ def lookback_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_string_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page location, title, engagement time and value of each raw row as text, falling back across value slots."""
     ep = "event_params"
     return raw_events(spark, data_dir).select(
         *RAW_ID_COLUMNS,
@@ -97,6 +102,7 @@ def extract_string_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_int_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Engagement time, session id and number and scroll depth of each raw row as integers (double slot rounded)."""
     ep = "event_params"
     return raw_events(spark, data_dir).select(
         *RAW_ID_COLUMNS,
@@ -106,6 +112,7 @@ def extract_int_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_typed_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session id and number (int slot) and transaction id and currency (string slot) of each raw row, no fallback."""
     ep = "event_params"
     return raw_events(spark, data_dir).select(
         *RAW_ID_COLUMNS,
@@ -117,12 +124,14 @@ def extract_typed_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pivot_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A caller-style pivot of five parameters, each from its chosen slot, one row per staged event."""
     spec = [("page_location", "string"), ("ga_session_id", "int"), ("engagement_time_msec", "auto"),
             ("value", "double", "param_value"), ("percent_scrolled", "int")]
     return staged(spark, data_dir).select("event_id", *params.pivot_columns("event_params", spec))
 
 
 def pivot_event_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default 54-column pivot of each staged event's parameters (events with an empty bag skipped)."""
     return (
         staged(spark, data_dir).where(F.size("event_params") > 0)
         .select("event_id", *params.pivot_columns("event_params", params.DEFAULT_EVENT_PARAMS))
@@ -130,6 +139,7 @@ def pivot_event_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pivot_user_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default 16-column pivot of each staged event's user properties (empty bags skipped)."""
     return (
         staged(spark, data_dir).where(F.size("user_properties") > 0)
         .select("event_id", *params.pivot_columns("user_properties", params.DEFAULT_USER_PROPERTIES))
@@ -137,10 +147,12 @@ def pivot_user_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_event_structs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device, geo, app, traffic-source, hostname and ecommerce fields of each raw row as prefixed columns."""
     return raw_events(spark, data_dir).select(*RAW_ID_COLUMNS, *staging.struct_columns())
 
 
 def convert_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Microsecond epochs of each raw row as UTC timestamps and the export date as a date."""
     return raw_events(spark, data_dir).select(*RAW_ID_COLUMNS, *staging.time_columns()).select(
         *RAW_ID_COLUMNS, "event_date_dt", "event_timestamp_utc", "event_previous_timestamp_utc",
         "user_first_touch_timestamp_utc", "event_server_timestamp_utc",
@@ -148,10 +160,12 @@ def convert_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def add_event_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The surrogate event key of each raw row (equal identifying fields give equal keys in any shard)."""
     return raw_events(spark, data_dir).select(*RAW_ID_COLUMNS, staging.event_id_column().alias("event_id"))
 
 
 def add_item_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product keys of every distinct (item id, name, variant) seen on product lines."""
     items = raw_events(spark, data_dir).select(F.explode("items").alias("it"))
     distinct = (
         items.where(F.col("it.item_id").isNotNull())
@@ -163,23 +177,28 @@ def add_item_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def add_device_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The normalized device fingerprint key of each staged event."""
     return staging.event_context_keys(staged(spark, data_dir)).select("event_id", "device_key")
 
 
 def add_geo_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The (country, region, city) location key of each staged event."""
     return staging.event_context_keys(staged(spark, data_dir)).select("event_id", "geo_key")
 
 
 def add_traffic_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The acquisition fingerprint key of each staged event."""
     return staging.event_context_keys(staged(spark, data_dir)).select("event_id", "traffic_key")
 
 
 def add_entity_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date, user, session and canonical page keys of each staged event."""
     return events.with_keys(staged(spark, data_dir)).select(
         "event_id", "date_key", "user_key", "session_key", "page_key")
 
 
 def add_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order and order-line keys of every purchase line (resends share keys)."""
     return orders.fact_keys_for_lines(staged(spark, data_dir))
 
 
@@ -192,17 +211,20 @@ def _page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, normalized path and query of every distinct page URL."""
     u = F.col("url")
     return _page_urls(spark, data_dir).select(
         "url", urls.url_host(u).alias("host"), urls.url_path(u).alias("path"), urls.url_query(u).alias("query"))
 
 
 def strip_tracking_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Query of every distinct page URL with tracking and click-id parameters removed."""
     q = urls.url_query(F.col("url"))
     return _page_urls(spark, data_dir).select("url", q.alias("query"), urls.strip_tracking(q).alias("query_clean"))
 
 
 def canonical_page_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical domain, path, clean query and page key of every distinct page URL."""
     return dimensions.url_components(_page_urls(spark, data_dir)).select(
         "url", "page_domain", "path", "query_clean", "page_key")
 
@@ -221,14 +243,17 @@ def staging_events_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_items_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per product line with an item id, with item and line keys."""
     return staged_items(spark, data_dir).select(*staging.STAGED_ITEM_COLUMNS)
 
 
 def staging_users_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per client: first and last activity, device and location of the latest event."""
     return dimensions.stage_users(staged(spark, data_dir))
 
 
 def exclude_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged events without the excluded names (session_start, first_visit, scroll)."""
     return events.exclude_events(staged(spark, data_dir), DEFAULT.excluded_events).select("event_id", "event_name")
 
 
@@ -242,61 +267,75 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The device dimension: normalized fingerprints, latest attributes, classes and activity."""
     return dimensions.dim_device(staged(spark, data_dir))
 
 
 def classify_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Browser family and mobile / tablet / desktop flags of each device fingerprint."""
     return dim_device(spark, data_dir).select(
         "device_key", "device_category", "browser", "browser_family", "is_mobile", "is_tablet", "is_desktop")
 
 
 def os_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per raw operating-system value with its OS family."""
     return dimensions.os_family_counts(staged(spark, data_dir))
 
 
 def dim_geo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location dimension at (country, region, city) grain with activity rollups."""
     return dimensions.dim_geo(staged(spark, data_dir))
 
 
 def geo_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most specific known level and EU membership of each location."""
     return dimensions.geo_attributes(dim_geo(spark, data_dir))
 
 
 def dim_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product dimension: latest attributes, first and last seen, price statistics, recent activity."""
     return dimensions.dim_items(staged_items(spark, data_dir), DEFAULT.as_of, DEFAULT.items_active_days)
 
 
 def item_catalog_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned names, category path and deepest category of each product."""
     return dimensions.item_catalog_attributes(dim_items(spark, data_dir))
 
 
 def item_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact interpolated median and 90th percentile of observed prices per product."""
     return dimensions.item_price_percentiles(staged_items(spark, data_dir))
 
 
 def item_price_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of observed prices per product (bounded rank error)."""
     return dimensions.item_price_percentiles_approx(staged_items(spark, data_dir))
 
 
 def dim_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page dimension: canonical pages seen in page views, latest title and view counts."""
     return dimensions.dim_page(staged(spark, data_dir))
 
 
 def dim_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The acquisition dimension: normalized fingerprints, display names, channel and activity."""
     return dimensions.dim_traffic(staged(spark, data_dir))
 
 
 def classify_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default channel group, source host and paid / non-paid flags of each traffic fingerprint."""
     fingerprints = dim_traffic(spark, data_dir).select("traffic_key", *dimensions.TRAFFIC_GRAIN)
     return dimensions.classify_channels(fingerprints).select(
         "traffic_key", "channel_grouping", "source_host", "is_paid", "is_nonpaid")
 
 
 def traffic_session_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct sessions per acquisition fingerprint."""
     return dimensions.traffic_session_counts(staged(spark, data_dir))
 
 
 def dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user dimension: activity, latest device and location and latest signed-in customer id."""
     return dimensions.dim_user(staged(spark, data_dir))
 
 
@@ -304,14 +343,17 @@ def dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event fact: one narrow row per event with context keys and page attributes."""
     return events.fact_event(staged(spark, data_dir))
 
 
 def fact_pageview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pageview fact: context keys, in-session order, time on page, entrances and exits."""
     return pageviews.fact_pageview(staged(spark, data_dir))
 
 
 def pageview_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """View number, next view time, time on page and entrance / exit flags of each page view."""
     views = pageviews.pageviews(staged(spark, data_dir)).select(
         "event_id", "user_pseudo_id", "ga_session_id", "event_timestamp_utc")
     return pageviews.pageview_sequence(views).select(
@@ -319,6 +361,7 @@ def pageview_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_since_first_pageview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds since the same client's first page view, for each page view."""
     views = pageviews.pageviews(staged(spark, data_dir)).select(
         "event_id", "user_pseudo_id", "event_timestamp_utc")
     return pageviews.time_since_first_pageview(views).select(
@@ -344,44 +387,54 @@ def pageview_page_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_first_touch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device, location and traffic of each session's earliest event, and its session number."""
     return sessions.session_first_touch(staged(spark, data_dir))
 
 
 def session_landing_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location, title, path and host of each session's first page view."""
     return sessions.session_landing_page(staged(spark, data_dir))
 
 
 def session_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start, end, events, pageviews, engagement, conversions, transactions and revenue per session."""
     return sessions.session_rollup(staged(spark, data_dir))
 
 
 def fact_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session fact: first touch, landing page, rollups, duration and engagement flag."""
     return sessions.fact_sessions(staged(spark, data_dir))
 
 
 def dedupe_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest purchase event's version of each (transaction, line position)."""
     return orders.dedupe_order_lines(orders.purchase_lines(staged(spark, data_dir))).select(
         "transaction_id", "item_index", "event_id", "item_key", "product_item_id", "item_price",
         "item_quantity", "item_revenue")
 
 
 def order_item_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, distinct products, quantity and item revenue per purchased transaction."""
     return orders.order_item_rollup(orders.dedupe_order_lines(orders.purchase_lines(staged(spark, data_dir))))
 
 
 def order_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunded value (event total, else line revenue) and quantity per refunded transaction."""
     return orders.order_refunds(staged(spark, data_dir))
 
 
 def order_line_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunded quantity and revenue per (transaction, product key)."""
     return orders.order_line_refunds(staged(spark, data_dir))
 
 
 def fact_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order fact: one row per transaction from its latest purchase, with lines, refunds and flags."""
     return orders.fact_order(staged(spark, data_dir))
 
 
 def fact_order_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order-line fact: latest lines with product attributes, refunds, net amounts and unit prices."""
     st = staged(spark, data_dir)
     items_dim = dimensions.dim_items(staging.stage_items(st), DEFAULT.as_of, DEFAULT.items_active_days)
     return orders.fact_order_item(st, items_dim)
@@ -391,26 +444,31 @@ def fact_order_item(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts of the export's declared not-null columns."""
     return quality.check_not_null(raw_events(spark, data_dir),
                                   ("event_date", "event_timestamp", "event_name", "user_pseudo_id"))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot client ids found in more than one row, with their counts."""
     return quality.check_unique(user_snapshots_table(spark, data_dir), "pseudo_user_id")
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pageviews whose page key has no page-dimension row."""
     st = staged(spark, data_dir)
     views = events.with_keys(pageviews.pageviews(st)).select("event_id", "page_key")
     return quality.check_relationships(views, "page_key", dimensions.dim_page(st), "page_key")
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device categories outside desktop / mobile / tablet, with row counts."""
     raw = raw_events(spark, data_dir).select(F.col("device.category").alias("device_category"))
     return quality.check_accepted_values(raw, "device_category", DEFAULT.accepted_device_categories)
 
 
 def check_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest event and staleness in hours of the daily and intraday exports at the as-of time."""
     return quality.check_freshness(
         {"web_events": raw_events(spark, data_dir), "web_events_intraday": raw_intraday(spark, data_dir)},
         "event_timestamp", DEFAULT.as_of, DEFAULT.max_stale_hours,
@@ -436,6 +494,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every table, run all declared checks, store failing rows and report warnings."""
     return warehouse.data_quality_run(spark, data_dir, new_run_dir(spark, "dq"))
 
 
@@ -453,6 +512,7 @@ def overwrite_dimension_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_clustered_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event fact written partitioned by date and sorted by its filter columns, read back."""
     path = f"{new_run_dir(spark, 'clustered')}/fact_event"
     fact = fact_event(spark, data_dir)
     tables.write_partitioned(fact, path, "event_date_dt", ("event_name", "session_key", "user_key"))
@@ -507,31 +567,37 @@ def sync_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_event_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily loads of the event fact (3-day window), then a repeated load; the table read back."""
     return loads.replay_daily_loads(spark, raw_daily(spark, data_dir), loads.FACT_EVENT,
                                     new_run_dir(spark, "fact-event-loads"))
 
 
 def fact_sessions_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily loads of the session fact (7-day window), recomputing touched sessions."""
     return loads.replay_daily_loads(spark, raw_daily(spark, data_dir), loads.FACT_SESSIONS,
                                     new_run_dir(spark, "fact-sessions-loads"))
 
 
 def fact_pageview_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily loads of the pageview fact (14-day window), recomputing touched clients."""
     return loads.replay_daily_loads(spark, raw_daily(spark, data_dir), loads.FACT_PAGEVIEW,
                                     new_run_dir(spark, "fact-pageview-loads"))
 
 
 def fact_order_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily loads of the order fact (14-day window), recomputing touched transactions."""
     return loads.replay_daily_loads(spark, raw_daily(spark, data_dir), loads.FACT_ORDER,
                                     new_run_dir(spark, "fact-order-loads"))
 
 
 def fact_order_item_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily loads of the order-line fact (14-day window), recomputing touched transactions."""
     return loads.replay_daily_loads(spark, raw_daily(spark, data_dir), loads.FACT_ORDER_ITEM,
                                     new_run_dir(spark, "fact-order-item-loads"))
 
 
 def full_star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all fifteen tables in lineage order; returns each table's row count."""
     return warehouse.build_all(spark, raw_daily(spark, data_dir), new_run_dir(spark, "warehouse"))
 
 
@@ -539,10 +605,12 @@ def full_star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_snapshot_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most recent snapshot of each client."""
     return snapshots.user_snapshot_current(user_snapshots_table(spark, data_dir))
 
 
 def user_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 history of each client's signed-in id from the daily snapshots."""
     return snapshots.user_snapshot_history(user_snapshots_table(spark, data_dir))
 
 
@@ -550,31 +618,38 @@ def user_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, engaged sessions and session revenue per session start date."""
     return reports.daily_session_summary(fact_sessions(spark, data_dir))
 
 
 def channel_daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, engagement, conversions, transactions and revenue per day and channel."""
     return reports.channel_daily_performance(fact_sessions(spark, data_dir))
 
 
 def landing_page_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, engaged and other sessions, conversions and revenue per landing page."""
     return reports.landing_page_performance(fact_sessions(spark, data_dir))
 
 
 def product_daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List views, cart additions, purchased and refunded quantity and revenue per day and product."""
     return reports.product_daily_performance(staged_items(spark, data_dir))
 
 
 def customer_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linked clients, orders and net revenue per signed-in customer id."""
     st = staged(spark, data_dir)
     return reports.customer_value_summary(dimensions.dim_user(st), orders.fact_order(st))
 
 
 def order_refund_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, refunded orders, gross and net revenue and mismatched orders per order date."""
     return reports.order_refund_daily(fact_order(spark, data_dir))
 
 
 def daily_active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct clients per event date."""
     return reports.daily_active_users_approx(staged(spark, data_dir))
 
 
