@@ -66,6 +66,7 @@ EQUIVALENT = {
     "fact_event_incremental_load": "fact_event",
     "fact_sessions_incremental_load": "fact_sessions",
     "fact_order_incremental_load": "fact_order",
+    "fact_pageview_incremental_load": "fact_pageview",
     "write_clustered_facts": "fact_event",
     "overwrite_dimension_tables": "dim_geo",
 }
