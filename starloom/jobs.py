@@ -458,7 +458,8 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pageviews whose page key has no page-dimension row."""
     st = staged(spark, data_dir)
     views = events.with_keys(pageviews.pageviews(st)).select("event_id", "page_key")
-    return quality.check_relationships(views, "page_key", dimensions.dim_page(st), "page_key")
+    return quality.check_relationships(views, "page_key", dimensions.dim_page(st), "page_key").select(
+        "event_id", "page_key")
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,9 +46,10 @@ def duplicate_rows(df: DataFrame, column: str) -> DataFrame:
 
 
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
-    """Child rows whose non-NULL ``column`` matches no parent ``field``."""
+    """Child rows whose non-NULL ``column`` matches no parent ``field``, with
+    the child's columns in their own order."""
     keys = parent.select(F.col(field).alias(column))
-    return child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
+    return child.where(F.col(column).isNotNull()).join(keys, column, "left_anti").select(*child.columns)
 
 
 def check_accepted_values(df: DataFrame, column: str, values: Iterable[str]) -> DataFrame:
