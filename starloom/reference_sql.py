@@ -48,6 +48,7 @@ def _url(match: re.Match) -> str:
 
 
 _QUERY = re.compile(r"\{\{query:(\w+)\}\}")
+_SPLIT = re.compile(r"\{\{staged_events_(before|from):(\d{8})\}\}")
 
 
 def render(sql: str) -> str:
@@ -61,6 +62,12 @@ def render(sql: str) -> str:
     items = folder.joinpath("staged_items.fragment").read_text("utf-8")
     sql = sql.replace("{{staged_items}}", items)
     sql = sql.replace("{{staged_events}}", daily).replace("{{staged_intraday}}", intraday)
+
+    def split_staging(m: re.Match) -> str:
+        op = "<" if m.group(1) == "before" else ">="
+        return daily.replace("table_suffix >= '20250101'", f"table_suffix >= '20250101' AND table_suffix {op} '{m.group(2)}'")
+
+    sql = _SPLIT.sub(split_staging, sql)
     return _TEXT.sub(_text_form, _URL.sub(_url, sql))
 
 
