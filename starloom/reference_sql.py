@@ -47,13 +47,19 @@ def _url(match: re.Match) -> str:
     return f"({_url_parts(match.group(2))[match.group(1)]})"
 
 
-_QUERY = re.compile(r"\{\{query:(\w+)\}\}")
+_QUERY = re.compile(r"\{\{query:(\w+)(?:@(before|from):(\d{8}))?\}\}")
 _SPLIT = re.compile(r"\{\{staged_events_(before|from):(\d{8})\}\}")
 
 
 def render(sql: str) -> str:
     folder = resources.files(__package__)
-    sql = _QUERY.sub(lambda m: "(" + folder.joinpath(f"{m.group(1)}.sql").read_text("utf-8") + ")", sql)
+    def include(m: re.Match) -> str:
+        text = folder.joinpath(f"{m.group(1)}.sql").read_text("utf-8")
+        if m.group(2):
+            text = text.replace("{{staged_events}}", f"{{{{staged_events_{m.group(2)}:{m.group(3)}}}}}")
+        return f"({text})"
+
+    sql = _QUERY.sub(include, sql)
     staged = folder.joinpath("staged_events.fragment").read_text("utf-8")
     daily = staged.replace("__SOURCE__", "web_events").replace(
         "__SHARDS__", "regexp_full_match(table_suffix, '[0-9]{8}') AND table_suffix >= '20250101'")
