@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starloom.config import configure, new_run_dir, table_path
-from starloom.llm import digest_index, source_mix, token_counts, token_store
+from starloom.llm import digest_index, language_models, quality_model, source_mix, token_counts, token_store
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,3 +57,29 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = source_mix.mix_sources(_table(spark, data_dir, "documents"))
     return mixed.select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def _id_remainder(divisor: int):
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(divisor))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, by models learned from two thirds of the
+    documents; the others, marked held_out, show how well they do."""
+    docs = _table(spark, data_dir, "documents")
+    found = language_models.identify_languages(docs, docs.where(_id_remainder(3) != 1))
+    return found.select(
+        "doc_id", (_id_remainder(3) == 1).alias("held_out"), F.coalesce("lang_pred", F.lit("und")).alias("lang_pred"),
+        "score", "bits", "rejected")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labels."""
+    return judge_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Scores and decisions by a model that learns from four fifths of the labels."""
+    taught = labels.where(_id_remainder(5) != 0).select("doc_id", F.col("quality").alias("label"))
+    return quality_model.score_quality(docs, taught).select(
+        "doc_id", (_id_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

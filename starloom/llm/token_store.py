@@ -36,12 +36,15 @@ _SHARD_SCHEMA = (
 
 
 class WaveletMatrix:
-    """Rank and select over a sequence of ids, kept as bit planes."""
+    """Access, rank and select over a sequence of ids kept as bit planes.
+
+    All queries take and return arrays, one entry per question.
+    """
 
     def __init__(self, length: int, zeros: list[int], planes: list[bytes], ranks: list[bytes]):
         self.length, self.zeros = length, zeros
-        self.planes = [np.frombuffer(plane, np.uint8) for plane in planes]
-        self.ranks = [np.frombuffer(rank, np.uint32) for rank in ranks]
+        self.planes = [np.frombuffer(plane, ">u8") for plane in planes]
+        self.ranks = [np.frombuffer(rank, np.uint32).astype(np.int64) for rank in ranks]
 
     @classmethod
     def build(cls, ids: np.ndarray, bits: int) -> WaveletMatrix:
@@ -49,74 +52,63 @@ class WaveletMatrix:
         for bit in reversed(range(bits)):
             ones = (ids >> bit & 1).astype(bool)
             packed = np.packbits(ones)
-            blocks = np.bitwise_count(np.pad(packed, (0, -len(packed) % (_BLOCK // 8)))).reshape(-1, _BLOCK // 8)
-            ranks.append(np.concatenate([[0], np.cumsum(blocks.sum(axis=1))]).astype(np.uint32).tobytes())
+            packed = np.pad(packed, (0, _BLOCK // 8 - len(packed) % (_BLOCK // 8)))
+            blocks = np.bitwise_count(packed.reshape(-1, _BLOCK // 8)).sum(axis=1, dtype=np.int64)
+            ranks.append((np.cumsum(blocks) - blocks).astype(np.uint32).tobytes())
             planes.append(packed.tobytes())
             zeros.append(len(ids) - int(ones.sum()))
             ids = np.concatenate([ids[~ones], ids[ones]])
-        return cls(int(len(ids)), zeros, planes, ranks)
-
-    def _ones_before(self, level: int, place: int) -> int:
-        block = place // _BLOCK
-        first, whole = block * _BLOCK // 8, place // 8
-        count = int(self.ranks[level][block]) + int(np.bitwise_count(self.planes[level][first:whole]).sum())
-        return count + (int(self.planes[level][whole]) >> (8 - place % 8)).bit_count() if place % 8 else count
-
-    def _bit(self, level: int, place: int) -> int:
-        return int(self.planes[level][place // 8]) >> (7 - place % 8) & 1
-
-    def __getitem__(self, place: int) -> int:
-        if not 0 <= place < self.length:
-            raise IndexError(place)
-        value = 0
+        return cls(len(ids), zeros, planes, ranks)
+
+    def _ones_before(self, level: int, places: np.ndarray) -> np.ndarray:
+        """Set bits of a plane before each place: those of the blocks before
+        and those of the words of its own block, the last one cut."""
+        blocks = places // _BLOCK
+        words = self.planes[level].reshape(-1, _BLOCK // 64)[blocks].astype(np.uint64)
+        used = np.clip((places % _BLOCK)[:, None] - np.arange(0, _BLOCK, 64), 0, 64)
+        cut = np.where(used > 0, words >> np.minimum(64 - used, 63).astype(np.uint64), np.uint64(0))
+        return self.ranks[level][blocks] + np.bitwise_count(cut).sum(axis=1, dtype=np.int64)
+
+    def at(self, places: np.ndarray) -> np.ndarray:
+        """The ids at the given positions."""
+        values = np.zeros(len(places), np.int64)
         for level, zeros in enumerate(self.zeros):
-            bit, ones = self._bit(level, place), self._ones_before(level, place)
-            value = value << 1 | bit
-            place = zeros + ones if bit else place - ones
-        return value
-
-    def _range(self, value: int, end: int) -> tuple[int, int]:
-        """Where the occurrences of a value before ``end`` lie below the last plane."""
-        low, high, bits = 0, end, len(self.zeros)
-        if value >> bits:
-            return 0, 0
+            ones = self._ones_before(level, places)
+            bits = self._ones_before(level, places + 1) - ones
+            values = values << 1 | bits
+            places = np.where(bits == 1, zeros + ones, places - ones)
+        return values
+
+    def _below(self, values: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each value's occurrences before ``ends`` start and end below the last plane."""
+        low, high = np.zeros(len(values), np.int64), ends
         for level, zeros in enumerate(self.zeros):
-            ones = self._ones_before(level, low), self._ones_before(level, high)
-            if value >> (bits - 1 - level) & 1:
-                low, high = zeros + ones[0], zeros + ones[1]
-            else:
-                low, high = low - ones[0], high - ones[1]
+            one = values >> (len(self.zeros) - 1 - level) & 1 == 1
+            before = self._ones_before(level, low), self._ones_before(level, high)
+            low = np.where(one, zeros + before[0], low - before[0])
+            high = np.where(one, zeros + before[1], high - before[1])
         return low, high
 
-    def count(self, value: int, end: int | None = None) -> int:
-        """Occurrences of an id before position ``end``."""
-        low, high = self._range(value, self.length if end is None else end)
+    def count(self, values: np.ndarray, ends: np.ndarray | None = None) -> np.ndarray:
+        """How often each id occurs before the given positions (default: in all)."""
+        low, high = self._below(values, np.full(len(values), self.length) if ends is None else ends)
         return high - low
 
-    def find(self, value: int, occurrence: int) -> int:
-        """Position of the n-th occurrence of an id, counted from 0."""
-        low, high = self._range(value, self.length)
-        if not 0 <= occurrence < high - low:
-            raise IndexError(occurrence)
-        place = low + occurrence
+    def find(self, value: int) -> np.ndarray:
+        """All positions of an id, in order."""
+        low, high = self._below(np.array([value]), np.array([self.length]))
+        places = np.arange(low[0], high[0])
         for level in reversed(range(len(self.zeros))):
-            one = place >= self.zeros[level]
-            place = self._select(level, place - self.zeros[level] * one, one)
-        return place
-
-    def _select(self, level: int, nth: int, one: bool) -> int:
-        ranks = self.ranks[level].astype(np.int64)
-        before = ranks if one else np.arange(len(ranks)) * _BLOCK - ranks
-        block = int(np.searchsorted(before, nth, "right")) - 1
-        first = block * _BLOCK
-        bits = np.unpackbits(self.planes[level][first // 8 : (first + _BLOCK) // 8])
-        return first + int(np.flatnonzero(bits == one)[nth - int(before[block])])
+            one = value >> (len(self.zeros) - 1 - level) & 1
+            bits = np.unpackbits(self.planes[level].view(np.uint8), count=self.length)
+            places = np.flatnonzero(bits == one)[places - self.zeros[level] * one]
+        return places
 
     def ids(self) -> np.ndarray:
         """The whole sequence, put back together from the lowest plane up."""
         ids = np.zeros(self.length, np.uint32)
         for level in reversed(range(len(self.zeros))):
-            ones = np.unpackbits(self.planes[level], count=self.length).astype(bool)
+            ones = np.unpackbits(self.planes[level].view(np.uint8), count=self.length).astype(bool)
             above = np.empty_like(ids)
             above[~ones] = ids[: self.zeros[level]]
             above[ones] = ids[self.zeros[level] :] | np.uint32(1 << (len(self.zeros) - 1 - level))
@@ -190,7 +182,7 @@ def _shard_row(part: int, shard: int, doc_ids: list, texts: list[bytes], bits: i
         "length": pa.array([matrix.length], pa.int64()),
         "zeros": pa.array([matrix.zeros], pa.list_(pa.int64())),
         "planes": pa.array([[p.tobytes() for p in matrix.planes]], blobs),
-        "ranks": pa.array([[r.tobytes() for r in matrix.ranks]], blobs),
+        "ranks": pa.array([[r.astype(np.uint32).tobytes() for r in matrix.ranks]], blobs),
     })
 
 
