@@ -12,7 +12,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starloom.config import configure, new_run_dir, table_path
-from starloom.llm import digest_index, language_models, quality_model, source_mix, token_counts, token_store
+from starloom.llm import (
+    decontamination, digest_index, language_models, quality_model, repeated_passages, shingle_join, source_mix,
+    token_counts, token_store,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -83,3 +86,23 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     taught = labels.where(_id_remainder(5) != 0).select("doc_id", F.col("quality").alias("label"))
     return quality_model.score_quality(docs, taught).select(
         "doc_id", (_id_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that repeat a passage of the benchmark, and whose."""
+    found = decontamination.find_benchmark_passages(
+        _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"), "spans")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose five-word shingles overlap by 80% or more."""
+    return shingle_join.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of 50 words or more that documents share."""
+    return repeated_passages.repeated_passages(_table(spark, data_dir, "documents"))

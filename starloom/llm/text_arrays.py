@@ -19,14 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 SLICE_BYTES = 1 << 20
 _RNG = np.random.default_rng(20250101)
 _BASE = 0x9E3779B97F4A7C15
-_WINDOW_FACTORS = _RNG.integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 
 
 def _letter_values(word_bytes: np.ndarray) -> np.ndarray:
     """A random value per byte, 0 for separators, equal for A-Z and a-z."""
     values = _RNG.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
-    values[65:91] = values[97:123]
     values[~word_bytes] = 0
+    values[65:91] = values[97:123]
     return values
 
 
@@ -132,14 +131,10 @@ def hash_windows(words: Words, size: int) -> Windows:
     not none, has one window of all its words."""
     counts = np.diff(words.bounds)
     texts = np.repeat(np.arange(len(counts)), counts)
-    places = np.arange(len(texts))
-    ends = np.repeat(words.bounds[1:], counts)
+    places, ends = np.arange(len(texts)), np.repeat(words.bounds[1:], counts)
     kept = (places + size <= ends) | (places == np.repeat(words.bounds[:-1], counts))
     places, texts, ends = places[kept], texts[kept], ends[kept]
-    padded = np.concatenate([words.hashes, np.zeros(size, np.uint64)])
-    whole = places + size <= ends
-    hashes = np.zeros(len(places), np.uint64)
-    for k in range(size):
-        term = padded[places + k] * _WINDOW_FACTORS[k]
-        hashes += term if whole.all() else np.where(places + k < ends, term, np.uint64(0))
-    return Windows(mix(hashes), texts, places)
+    up, down = (_UP, _DOWN) if len(words.hashes) <= SLICE_BYTES else (
+        _powers(_BASE, len(words.hashes)), _powers(pow(_BASE, -1, 2**64), len(words.hashes)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.hashes * up[: len(words.hashes)])])
+    return Windows(mix((sums[np.minimum(places + size, ends)] - sums[places]) * down[places]), texts, places)
