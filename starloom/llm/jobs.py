@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starloom.config import configure, new_run_dir, table_path
 from starloom.llm import (
-    decontamination, digest_index, language_models, quality_model, repeated_passages, shingle_join, source_mix,
+    decontamination, digest_index, language_models, license_scan, quality_model, repeated_passages, shingle_join, source_mix,
     token_counts, token_store,
 )
 
@@ -106,3 +106,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of 50 words or more that documents share."""
     return repeated_passages.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known licence statements and notices in documents."""
+    return license_scan.find_licenses(_table(spark, data_dir, "documents"))
