@@ -88,7 +88,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     suffixes = stored(with_text(docs, "doc_id", "text").mapInArrow(
         _choose_suffixes, "suffix long, doc_id long, word long"), "suffixes")
-    matched = keep_neighbours(suffixes, "suffix", "doc_id", "doc_id", "word")
+    matched = keep_neighbours(suffixes, "suffix", order=("doc_id", "word"))
     by_document = matched.groupBy("doc_id").agg(F.collect_list("word").alias("words"))
     near = stored(docs.select("doc_id", "text").join(by_document, "doc_id").mapInArrow(
         _extend, "passage long, doc_id long, word long"), "passages")

@@ -3,9 +3,9 @@
 Two similar sets share a shingle among the rarest of each (their prefixes).
 Documents with equal sets become one node, nodes with equal prefixes and sizes one
 group, and only groups that share a prefix shingle are compared.  Comparing
-goes in two rounds: the first checks neighbours in each shingle's list, which
-connects most copies with few comparisons; the second checks what is left,
-pairs of nodes in different components.
+goes in two rounds: the first checks one neighbour of each group in the
+shingles' lists, which connects most copies with few comparisons; the second
+checks all that is left, pairs of nodes in different components.
 """
 
 from __future__ import annotations
@@ -25,7 +25,9 @@ SHINGLE_WORDS = 5
 #: Least similarity in percent.
 SIMILARITY = 80
 #: Counters of the shingle frequencies that every task receives.
-COUNTERS = 1 << 18
+COUNTERS = 1 << 20
+#: Bits of the marks that tell tasks which texts may be compared.
+MARKS = 1 << 23
 
 
 def _shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -98,12 +100,50 @@ def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             "shingles": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate([np.zeros(0, np.int64), *sets]))})
 
 
-def _sizes_match(one: str | Column, other: str | Column) -> Column:
-    return F.least(one, other) * 100 >= F.greatest(one, other) * SIMILARITY
+def _sizes_match(*sizes: Column) -> Column:
+    return F.least(*sizes) * 100 >= F.greatest(*sizes) * SIMILARITY
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _enough_shared(shared: Column, *sizes: Column) -> Column:
+    """Whether sets with so many common shingles in their prefixes can be
+    similar.  Past the prefix that ends first, its set has fewer shingles left
+    than 80% of its size, and no other common ones exist."""
+    left = F.ceil(F.greatest(*sizes) * SIMILARITY / 100) - 1
+    return (shared + left) * (100 + SIMILARITY) >= (sizes[0] + sizes[1]) * SIMILARITY
+
+
+def _keep_marked(batches: Iterator[pa.RecordBatch], marks) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        places = (mix(batch["doc_id"].to_numpy().view(np.uint64)) % np.uint64(MARKS)).astype(np.int64)
+        yield batch.filter(pa.array(np.unpackbits(marks.value, bitorder="little")[places].astype(bool)))
+
+
+def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        places = (mix(batch["node"].to_numpy().view(np.uint64)) % np.uint64(MARKS)).astype(np.int64)
+        yield pa.record_batch({"byte": places // 8, "bits": np.left_shift(1, places % 8)})
+
+
+def _sets_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The whole shingle sets of all nodes in ``pairs``.
+
+    Marks of a fixed size keep most other texts out of the shuffle; the join
+    after them is exact.
+    """
+    nodes = pairs.select(F.col("one").alias("node")).union(pairs.select("other")).distinct()
+    rows = nodes.mapInArrow(_mark, "byte long, bits long").groupBy("byte").agg(F.bit_or("bits").alias("bits")).toArrow()
+    marks = np.zeros(MARKS // 8, np.uint8)
+    marks[rows["byte"].to_numpy()] = rows["bits"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(marks)
+    marked = with_text(docs, "doc_id", "text").mapInArrow(
+        functools.partial(_keep_marked, marks=shared), "doc_id long, text string")
+    texts = marked.join(nodes.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi")
+    return stored(texts.mapInArrow(_list_shingles, "node long, shingles array<long>"), "shingle-sets")
+
+
+def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Pairs of nodes (one, other) whose whole sets are similar enough."""
+    sets = _sets_of(docs, pairs)
     left = sets.select(F.col("node").alias("one"), F.col("shingles").alias("ours"))
     right = sets.select(F.col("node").alias("other"), F.col("shingles").alias("theirs"))
     shared = F.size(F.array_intersect("ours", "theirs"))
@@ -113,19 +153,27 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         .select("one", "other"))
 
 
+def _neighbour_pairs(postings: DataFrame) -> DataFrame:
+    """For each group the smaller one that most often precedes or follows it
+    in the lists of its shingles."""
+    pairs = postings.where(_sizes_match(F.col("n_shingles"), F.col("next_n_shingles"))).groupBy(
+        F.least("group", "next_group").alias("one"), F.greatest("group", "next_group").alias("other")).count()
+    return pairs.groupBy("other").agg(F.max_by("one", F.struct("count", "one")).alias("one")).select("one", "other")
+
+
 def _open_pairs(postings: DataFrame) -> DataFrame:
-    """Pairs of nodes in different components that share a prefix shingle
-    early enough in both to be similar."""
+    """Pairs of nodes in different components that share enough of their
+    prefixes to be similar."""
     open_ones = postings.groupBy("shingle").agg(
         F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("shingle")
     rows = postings.join(open_ones, "shingle")
     a, b = rows.alias("a"), rows.alias("b")
     sizes = F.col("a.n_shingles"), F.col("b.n_shingles")
-    most_shared = F.least(sizes[0] - F.col("a.place"), sizes[1] - F.col("b.place"))
-    enough = most_shared * (100 + SIMILARITY) >= (sizes[0] + sizes[1]) * SIMILARITY
-    return a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.root") < F.col("b.root"))
-                  & _sizes_match(*sizes) & enough).select(
-        F.col("a.node").alias("one"), F.col("b.node").alias("other")).distinct()
+    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.root") < F.col("b.root")) & _sizes_match(*sizes))
+    counted = pairs.groupBy(
+        F.col("a.node").alias("one"), F.col("b.node").alias("other"),
+        sizes[0].alias("one_size"), sizes[1].alias("other_size")).count()
+    return counted.where(_enough_shared(F.col("count"), F.col("one_size"), F.col("other_size"))).select("one", "other")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -148,23 +196,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = nodes.groupBy("n_shingles", "prefix_print").agg(F.min("node").alias("group"))
     members = stored(nodes.join(groups, ["n_shingles", "prefix_print"]).select("node", "group"), "shingle-groups")
     lists = filled.join(groups.select(F.col("group").alias("doc_id")), "doc_id", "left_semi").select(
-        F.col("doc_id").alias("group"), "n_shingles", F.posexplode("prefix").alias("place", "shingle"))
-    postings = stored(
-        keep_neighbours(lists, "shingle", "group", "n_shingles", "group"), "shingle-postings")
-
-    compared = postings.select("group").distinct().join(members, "group").select("node").union(
-        members.where("node != group").select("node")).distinct()
-    texts = docs.select("doc_id", "text").join(compared.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi")
-    sets = stored(texts.mapInArrow(_list_shingles, "node long, shingles array<long>"), "shingle-sets")
+        F.col("doc_id").alias("group"), "n_shingles", F.explode("prefix").alias("shingle"))
+    postings = stored(keep_neighbours(
+        lists, "shingle", order=("n_shingles", "group"), follow=("group", "n_shingles")), "shingle-postings")
 
-    near = postings.where("next_group IS NOT NULL").select(
-        F.least("group", "next_group").alias("one"), F.greatest("group", "next_group").alias("other"))
     within = members.where("node != group").select(F.col("group").alias("one"), F.col("node").alias("other"))
-    links = _similar(near.union(within).distinct(), sets)
+    links = _similar(stored(_neighbour_pairs(postings).union(within).distinct(), "shingle-pairs"), docs)
     first = connected_components(links)
 
     rooted = members.join(first, "node", "left").select("node", "group", F.coalesce("root", "node").alias("root"))
-    rest = _similar(_open_pairs(postings.drop("next_group").join(rooted, "group")), sets)
+    open_pairs = _open_pairs(postings.select("shingle", "group", "n_shingles").join(rooted, "group"))
+    rest = _similar(stored(open_pairs, "shingle-pairs"), docs)
     final = connected_components(first.union(rest))
     found = nodes.join(final, "node", "left").select(
         "n_shingles", "set_print", F.coalesce("root", "node").alias("component_id"))

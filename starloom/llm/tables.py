@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +21,16 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _keep_neighbours(batches: Iterator[pa.RecordBatch], key: str, follow: str) -> Iterator[pa.RecordBatch]:
+def _keep_neighbours(batches: Iterator[pa.RecordBatch], key: str, follow: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
     """Rows whose key equals that of the row before or after, or that stand at
-    an edge of the partition; each gets the ``follow`` value of the next row with its key."""
+    an edge of the partition; each gets the ``follow`` values of the next row with its key."""
     held, before = None, None
-    for batch in (*batches, None):
+    for batch in chain(batches, (None,)):
         table = pa.Table.from_batches([b for b in (held, batch) if b is not None and len(b)]) if held or batch else None
         if table is None or not len(table):
             continue
         table = table.combine_chunks()
-        keys, following = (table[name].to_numpy() for name in (key, follow))
+        keys = table[key].to_numpy()
         same = np.append(keys[1:] == keys[:-1], False)
         kept = same.copy()
         kept[1:] |= same[:-1]
@@ -38,8 +39,10 @@ def _keep_neighbours(batches: Iterator[pa.RecordBatch], key: str, follow: str) -
         kept[0] |= before == keys[0]
         if batch is None:
             kept[keys == keys[-1]] = True
-        nexts = pa.array(np.append(following[1:], 0), mask=~same)
-        ready = table.append_column(f"next_{follow}", nexts)
+        ready = table
+        for name in follow:
+            nexts = pa.array(np.append(table[name].to_numpy()[1:], 0), mask=~same)
+            ready = ready.append_column(f"next_{name}", nexts)
         if batch is not None:
             # The last row waits for the one after it.
             held = table.slice(len(table) - 1).to_batches()[0]
@@ -48,14 +51,14 @@ def _keep_neighbours(batches: Iterator[pa.RecordBatch], key: str, follow: str) -
         yield from ready.filter(pa.array(kept)).to_batches()
 
 
-def keep_neighbours(table: DataFrame, key: str, follow: str, *order: str) -> DataFrame:
+def keep_neighbours(table: DataFrame, key: str, order: tuple[str, ...], follow: tuple[str, ...] = ()) -> DataFrame:
     """Sort by ``key`` (then ``order``) and keep the rows that share it.
 
-    Keys that stand alone go, except some at the edges of partitions.  Each row
-    also gets ``next_<follow>``, the value in the next row with the same key.
+    Keys that stand alone go, except some at the edges of partitions.  For each of the
+    long columns ``follow``, a row also gets ``next_<name>``, the value in the next row with the same key.
     Rows of one frequent key spread over several partitions; a link across
     their edge is missing.
     """
-    schema = T.StructType([*table.schema.fields, T.StructField(f"next_{follow}", T.LongType())])
+    schema = T.StructType([*table.schema.fields, *(T.StructField(f"next_{name}", T.LongType()) for name in follow)])
     return table.repartitionByRange(key, *order).sortWithinPartitions(key, *order).mapInArrow(
         functools.partial(_keep_neighbours, key=key, follow=follow), schema)
