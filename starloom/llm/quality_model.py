@@ -130,17 +130,18 @@ def _step_counts(stats: np.ndarray, labels: np.ndarray, model: QualityModel) ->
 
 def isotonic(counts: np.ndarray, positives: np.ndarray) -> np.ndarray:
     """Non-decreasing share of positives by step: neighbours that fall are
-    pooled; steps without rows take the value of the rows before (or after) them."""
+    pooled; between pools it rises in a straight line."""
     pools: list[list[float]] = []
     for step in np.flatnonzero(counts):
-        pools.append([positives[step], counts[step], step])
+        pools.append([positives[step], counts[step], step, step])
         while len(pools) > 1 and pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]:
-            hits, rows, _ = pools.pop()
+            hits, rows, _, last = pools.pop()
             pools[-1][0] += hits
             pools[-1][1] += rows
-    shares = np.array([hits / rows for hits, rows, _ in pools])
-    starts = np.array([start for _, _, start in pools])
-    return shares[np.maximum(np.searchsorted(starts, np.arange(len(counts)), "right") - 1, 0)]
+            pools[-1][3] = last
+    shares = np.repeat([hits / rows for hits, rows, _, _ in pools], 2)
+    edges = [edge for _, _, first, last in pools for edge in (first, last)]
+    return np.interp(np.arange(len(counts)), edges, shares)
 
 
 def fit(labelled: DataFrame) -> QualityModel | None:
