@@ -58,9 +58,6 @@ def configure(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    if spark.sparkContext.master.startswith("local"):
-        # Listing folders through a Spark job only pays off with remote executors.
-        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "4096")
     return spark
 
 

@@ -667,7 +667,7 @@ def intraday_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint = f"{run_dir}/checkpoint"
     source = table_path(data_dir, "web_events_intraday")
     intraday.run_intraday_ingest(spark, source, staging_path, dates_path, checkpoint, f"{run_dir}/scratch")
-    intraday.load_daily_over_intraday(spark, staged(spark, data_dir), staging_path, dates_path)
+    intraday.load_daily_over_intraday(spark, staged(spark, data_dir), staging_path, dates_path, f"{run_dir}/scratch")
     intraday.run_intraday_ingest(spark, source, staging_path, dates_path, checkpoint, f"{run_dir}/scratch")
     schema = staging.staged_event_table(staged(spark, data_dir)).schema
     return spark.read.schema(schema).parquet(staging_path).select(*staging.STAGED_EVENT_COLUMNS)

@@ -129,7 +129,7 @@ def _parse_partition_value(text: str, data_type):
     raise TypeError(f"unsupported partition column type {data_type}")
 
 
-def _clear_partition(spark: SparkSession, df_schema, path: str, partition_col: str, value) -> None:
+def clear_partition(spark: SparkSession, df_schema, path: str, partition_col: str, value) -> None:
     """Overwrite one partition with no rows (Spark replaces its contents)."""
     from pyspark.sql.types import StructType
 
@@ -147,7 +147,6 @@ def merge_upsert(
     partition_col: str,
     scratch_dir: str,
     cluster_cols: tuple[str, ...] = (),
-    search_from: dt.date | None = None,
     keys_stay_in_partition: bool = False,
     prefer_greater: str | None = None,
     keys_only_move_earlier: bool = False,
@@ -160,8 +159,7 @@ def merge_upsert(
     target's columns follow the batch: new columns read NULL on old rows,
     dropped columns disappear (read the table with the batch's schema).
 
-    ``search_from`` limits the search for older versions to partitions on or
-    after that date; ``keys_stay_in_partition`` (a key's date never changes,
+    ``keys_stay_in_partition`` (a key's date never changes,
     as for immutable events) skips the search and touches only the batch's
     dates; ``keys_only_move_earlier`` (a key's date can only decrease, as a
     session's start when earlier events arrive) searches only partitions on or
@@ -182,10 +180,7 @@ def merge_upsert(
         target = spark.read.schema(schema).parquet(target_path)
         searched = target.select(key, partition_col)
         if keys_only_move_earlier and dates and None not in dates:
-            first = min(dates)
-            search_from = first if search_from is None else max(search_from, first)
-        if search_from is not None:
-            searched = searched.where(F.col(partition_col) >= F.lit(search_from))
+            searched = searched.where(F.col(partition_col) >= F.lit(min(dates)))
         # Distinct dates only: bounded by the calendar, not by the data.
         moved = searched.join(b.select(key), key, "left_semi").select(partition_col).distinct().collect()
         dates = list(dict.fromkeys(dates + [r[0] for r in moved]))
@@ -209,7 +204,7 @@ def merge_upsert(
     present = set(partition_values(spark, content_path, partition_col, ptype))
     for value in dates:
         if value not in present:
-            _clear_partition(spark, schema, target_path, partition_col, value)
+            clear_partition(spark, schema, target_path, partition_col, value)
     return b
 
 

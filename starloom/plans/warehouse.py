@@ -47,7 +47,7 @@ def build_tables(spark: SparkSession, raw_daily: DataFrame, root: str,
     paths: dict[str, str] = {}
     wide = staging.stage_events(raw_daily)
     paths["stg_events"] = f"{root}/stg_events"
-    write_staging(spark, wide, paths["stg_events"])
+    tables.write_partitioned(wide, paths["stg_events"], STAGING_PARTITION, STAGING_CLUSTER)
     st = read_staging(spark, paths["stg_events"], wide.schema).select(*wide.columns)
 
     def rebuild(name: str, df: DataFrame) -> DataFrame:
@@ -107,16 +107,18 @@ def declared_checks(spark: SparkSession, raw: DataFrame, snapshots: DataFrame,
     checks["user_snapshots.not_null.pseudo_user_id"] = quality.null_rows(snapshots, "pseudo_user_id")
     checks["user_snapshots.unique.pseudo_user_id"] = quality.duplicate_rows(snapshots, "pseudo_user_id")
     not_null = {
-        "stg_events": ("event_id", "event_date_dt", "event_timestamp_utc", "event_name"),
+        "stg_events": ("event_id", "event_date_dt", "event_timestamp_utc", "event_name", "user_pseudo_id"),
         "stg_items": ("event_id", "item_index", "item_key", "event_item_key"),
         "stg_users": ("user_key", "user_pseudo_id"),
         "fact_event": ("event_id", "user_key", "date_key", "event_timestamp_utc"),
-        "fact_pageview": ("event_id", "page_key", "user_key", "session_key"),
-        "fact_sessions": ("session_key", "user_key", "session_start_ts"),
-        "fact_order": ("order_key", "transaction_id", "order_ts"),
-        "fact_order_item": ("order_item_key", "order_key", "item_key"),
-        "dim_device": ("device_key",), "dim_geo": ("geo_key",), "dim_items": ("item_key",),
-        "dim_traffic": ("traffic_key",), "dim_page": ("page_key",), "dim_user": ("user_key",),
+        "fact_pageview": ("event_id", "page_key", "user_key", "session_key", "date_key"),
+        "fact_sessions": (
+            "session_key", "user_key", "session_start_ts", "date_key", "user_pseudo_id", "ga_session_id"),
+        "fact_order": ("order_key", "transaction_id", "order_ts", "date_key", "user_key"),
+        "fact_order_item": (
+            "order_item_key", "order_key", "item_key", "date_key", "user_key", "transaction_id"),
+        "dim_device": ("device_key", "device_category", "os", "browser"), "dim_geo": ("geo_key",), "dim_items": ("item_key",),
+        "dim_traffic": ("traffic_key", "source", "medium"), "dim_page": ("page_key",), "dim_user": ("user_key",),
         "dim_date": ("date_key",),
     }
     unique = {

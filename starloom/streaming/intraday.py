@@ -5,12 +5,14 @@ micro-batch is staged like the daily load and upserted on ``event_id`` into a
 staging table partitioned by event date; ``foreachBatch`` writes are
 idempotent (upserts keyed on the event), so a batch replayed after a failure
 changes nothing, and the stream's checkpoint records which files were applied.
-When a date's daily shard is loaded, its partition is replaced by the
-daily rows and the date is recorded so later intraday files skip it.
+When a date's daily shard is loaded, its rows replace the intraday rows of that
+date, and the date is recorded so later intraday files skip it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -18,7 +20,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from starloom.functions.keys import session_key
 from starloom.operators import sessions
 from starloom.operators.staging import STAGED_EVENT_COLUMNS, dedupe_events, event_projection
-from starloom.plans.tables import merge_upsert, overwrite_partitions, path_exists
+from starloom.plans.tables import clear_partition, merge_upsert, overwrite_partitions, path_exists, read_partitions
 from starloom.sources.schema import RAW_EVENTS
 
 INTRADAY_PATTERN = r"^intraday_[0-9]{8}$"
@@ -90,12 +92,35 @@ def run_intraday_ingest(spark: SparkSession, intraday_path: str, staging_path: s
 
 
 def load_daily_over_intraday(spark: SparkSession, staged_daily: DataFrame, staging_path: str,
-                             daily_dates_path: str, columns: tuple[str, ...] = STAGED_EVENT_COLUMNS) -> None:
-    """Replace every date covered by daily rows with those rows and record
-    the dates, so intraday rows of a date with a daily shard disappear."""
-    rows = staged_daily.select(*columns)
-    overwrite_partitions(rows, staging_path, "event_date_dt")
-    rows.select("event_date_dt").distinct().write.mode("append").parquet(daily_dates_path)
+                             daily_dates_path: str, scratch_dir: str,
+                             columns: tuple[str, ...] = STAGED_EVENT_COLUMNS) -> None:
+    """Load staged rows of daily shards over what intraday files left.
+
+    Intraday rows of a shard's own date go, as the shard is that date's full
+    export. Late events of older dates join the rows already there. Of an
+    event's versions a daily one beats an intraday one, and a later shard an
+    earlier one, so shards loaded one at a time give the same table as all at
+    once. The shards' dates are recorded, so that later intraday files skip them.
+    """
+    scratch = f"{scratch_dir}/daily-{uuid.uuid4().hex[:12]}"
+    staged_daily.select(*columns).write.parquet(f"{scratch}/rows")
+    rows = spark.read.parquet(f"{scratch}/rows").select(*columns)
+    # Both lists hold one entry per day.
+    shard_dates = [row[0] for row in rows.select(F.to_date("table_suffix", "yyyyMMdd")).distinct().collect()]
+    dates = {row[0] for row in rows.select("event_date_dt").distinct().collect()} | set(shard_dates)
+    intraday = F.col("table_suffix").rlike(INTRADAY_PATTERN)
+    stored = read_partitions(spark, staging_path, "event_date_dt", dates, rows.schema).select(*columns).where(
+        ~(intraday & F.col("event_date_dt").isin(shard_dates)))
+    both = stored.unionByName(rows)
+    latest = both.groupBy("event_id").agg(
+        F.max_by(F.struct(*columns), F.struct(~intraday, F.col("table_suffix"))).alias("event")).select("event.*")
+    latest.write.parquet(f"{scratch}/content")
+    content = spark.read.schema(rows.schema).parquet(f"{scratch}/content")
+    overwrite_partitions(content, staging_path, "event_date_dt")
+    filled = {row[0] for row in content.select("event_date_dt").distinct().collect()}
+    for date in dates - filled:
+        clear_partition(spark, rows.schema, staging_path, "event_date_dt", date)
+    spark.createDataFrame([(date,) for date in shard_dates], DAILY_DATES_SCHEMA).write.mode("append").parquet(daily_dates_path)
 
 
 # ---------------------------------------------------------------- session rollups
@@ -128,7 +153,8 @@ class SessionRollupSink:
             session_key("user_pseudo_id", "ga_session_id").alias("_session"), "*",
             F.to_date("session_start_ts").alias("session_start_date"),
         )
-        merge_upsert(spark, rollups, self.rollup_path, "_session", "session_start_date", f"{scratch}/rollup")
+        merge_upsert(spark, rollups, self.rollup_path, "_session", "session_start_date", f"{scratch}/rollup",
+                     keys_only_move_earlier=True)
 
 
 def run_session_rollup_stream(spark: SparkSession, intraday_path: str, events_path: str,
