@@ -27,7 +27,9 @@ from starloom.llm.text_arrays import with_text
 #: Ids after which a shard ends; a longer document gets a shard of its own.
 SHARD_TOKENS = 1 << 20
 _BLOCK = 512
-_CACHED_WORDS = 400_000
+#: Bytes of words and their ids that a task keeps, with what Python adds to each.
+_KEPT_BYTES = 32 << 20
+_WORD_BYTES = 200
 _SPACE_RUN = re.compile(r"\s \s|\s \Z")
 _SHARD_SCHEMA = (
     "part int, shard int, n_tokens long, doc_ids binary, doc_tokens binary, "
@@ -116,21 +118,6 @@ class WaveletMatrix:
         return ids
 
 
-class _WordIds(dict):
-    """Ids of a word with the space before it, as little-endian 32-bit integers."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
-
-    def __missing__(self, word: str) -> bytes:
-        ids = _library_ids(self.tokenizer, " " + word)
-        if len(word) <= 40:
-            if len(self) >= _CACHED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
-
 def _library_ids(tokenizer: Tokenizer, text: str) -> bytes:
     return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
@@ -139,7 +126,8 @@ class TextEncoder:
     """Encodes texts as the tokenizers library does.
 
     A byte-level tokenizer without normaliser always starts a token at a space
-    between two words, so each word is encoded once and then looked up.  Texts
+    between two words, so each word is encoded once and then looked up; the new
+    words of a text go through the library in one call.  Texts
     where that does not hold (runs of white space around a space, special
     tokens, other kinds of tokenizer) go through the library whole.
     """
@@ -154,7 +142,12 @@ class TextEncoder:
             and split.get("use_regex", True) and not split.get("add_prefix_space")
             and not parts.get("truncation") and not parts.get("padding"))
         self.special = [token["content"] for token in parts.get("added_tokens", [])]
-        self.words = _WordIds(self.tokenizer)
+        self.words: dict[str, bytes] = {}
+        self.kept = 0
+        # Byte-level vocabularies write a space as U+0120.
+        starts = [number for token, number in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]
+        self.starts_word = np.zeros(self.vocabulary, bool)
+        self.starts_word[starts] = True
 
     def encode(self, text: str) -> bytes:
         if not text:
@@ -162,12 +155,22 @@ class TextEncoder:
         if not self.by_word or _SPACE_RUN.search(text) or any(token in text for token in self.special):
             return _library_ids(self.tokenizer, text)
         first, *rest = text.split(" ")
+        if self.kept > _KEPT_BYTES:
+            self.words.clear()
+            self.kept = 0
+        self._learn(set(rest).difference(self.words))
         return _library_ids(self.tokenizer, first) + b"".join(map(self.words.__getitem__, rest))
 
-
-@functools.lru_cache(2)
-def _encoder(definition: str) -> TextEncoder:
-    return TextEncoder(definition)
+    def _learn(self, words: set[str]) -> None:
+        """Keep the ids of new words, each with the space before it."""
+        plain = [word for word in words if word and word == word.strip()]
+        ids = np.frombuffer(_library_ids(self.tokenizer, "".join(f" {word}" for word in plain)), "<u4")
+        data = ids.tobytes()
+        bounds = [*(np.flatnonzero(self.starts_word[ids]) * 4).tolist(), len(data)]
+        self.words.update(zip(plain, (data[start:end] for start, end in zip(bounds, bounds[1:])), strict=True))
+        for word in words.difference(plain):
+            self.words[word] = _library_ids(self.tokenizer, f" {word}")
+        self.kept += sum(map(len, words)) + _WORD_BYTES * len(words)
 
 
 def _shard_row(part: int, shard: int, doc_ids: list, texts: list[bytes], bits: int) -> pa.RecordBatch:
@@ -187,7 +190,7 @@ def _shard_row(part: int, shard: int, doc_ids: list, texts: list[bytes], bits: i
 
 
 def _encode_shards(batches: Iterator[pa.RecordBatch], definition, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder, end = _encoder(definition.value), np.array([end_id], "<u4").tobytes()
+    encoder, end = TextEncoder(definition.value), np.array([end_id], "<u4").tobytes()
     bits = max(encoder.vocabulary, end_id + 1).bit_length()
     part, shard, doc_ids, texts, size = TaskContext.get().partitionId(), 0, [], [], 0
     for batch in batches:
