@@ -15,15 +15,15 @@ from starloom.operators.ordering import sequence_within_groups
 def test_sequence_matches_window_with_a_hot_group(spark):
     rng = random.Random(7)
     rows = []
-    # One group holds most rows so it must span several range partitions.
+    # One group holds most rows so it must span several time buckets.
     for i in range(3000):
         group = "hot" if i % 4 else f"g{i % 37}"
-        ts = dt.datetime(2025, 1, 1) + dt.timedelta(seconds=rng.randrange(0, 5000))
+        ts = dt.datetime(2025, 1, 1) + dt.timedelta(seconds=rng.randrange(0, 50000))
         rows.append((group, ts, f"e{i:05d}"))
     # Ties on time inside a group are broken by the event id.
     rows.append(("hot", rows[1][1], "a-tie"))
     df = spark.createDataFrame(rows, "g string, ts timestamp, eid string")
-    got = sequence_within_groups(df, "g", "ts", "eid", "n", "nxt", partitions=6)
+    got = sequence_within_groups(df, "g", "ts", "eid", "n", "nxt")
     w = Window.partitionBy("g").orderBy("ts", "eid")
     want = df.select("eid", F.row_number().over(w).alias("n"), F.lead("ts").over(w).alias("nxt"))
     a = {r.eid: (r.n, r.nxt) for r in got.collect()}

@@ -5,9 +5,9 @@ import datetime as dt
 import os
 import tempfile
 
-from starloom.operators import events, orders, sessions, staging
+from starloom.operators import events, orders, pageviews, sessions, staging
 from starloom.plans import loads, tables
-from tests.rows import frame, golden_events
+from tests.rows import event, frame, golden_events
 
 D1, D2, D3 = dt.date(2025, 1, 1), dt.date(2025, 1, 2), dt.date(2025, 1, 3)
 
@@ -85,7 +85,7 @@ def test_daily_event_loads_equal_full_build(spark):
 
 
 def test_session_moved_by_a_late_event_leaves_no_copy(spark):
-    from tests.rows import event, param
+    from tests.rows import param
 
     rows = [
         event("u9", "page_view", "2021-01-27 10:00:00", 77, [param("page_location", "https://a.example/x")]),
@@ -101,3 +101,20 @@ def test_session_moved_by_a_late_event_leaves_no_copy(spark):
     assert _rows(loaded) == _rows(full.select(*loaded.columns))
     moved = [r for r in loaded.collect() if r.user_pseudo_id == "u9"]
     assert len(moved) == 1 and moved[0].session_start_date == dt.date(2021, 1, 26)
+
+
+def test_daily_pageview_loads_equal_full_build(spark):
+    _equal_to_full(spark, loads.FACT_PAGEVIEW, pageviews.fact_pageview)
+
+
+def test_event_that_changes_its_date_leaves_no_copy(spark):
+    rows = [
+        event("u1", "page_view", "2021-01-26 23:59:00", 1),
+        # The next shard exports the same event again, under another date.
+        event("u1", "page_view", "2021-01-26 23:59:00", 1, suffix="20210127", event_date="20210127"),
+        event("u2", "page_view", "2021-01-26 10:00:00", 2),
+    ]
+    raw = frame(spark, rows)
+    loaded = loads.replay_daily_loads(spark, raw, loads.FACT_EVENT, tempfile.mkdtemp(prefix="dates-", dir="/tmp"))
+    dates = sorted((r.user_pseudo_id, r.event_date_dt) for r in loaded.collect())
+    assert dates == [("u1", dt.date(2021, 1, 27)), ("u2", dt.date(2021, 1, 26))]
