@@ -5,7 +5,7 @@ import datetime as dt
 import os
 import tempfile
 
-from starloom.operators import events, orders, pageviews, sessions, staging
+from starloom.operators import dimensions, events, orders, pageviews, sessions, staging
 from starloom.plans import loads, tables
 from tests.rows import event, frame, golden_events
 
@@ -118,3 +118,10 @@ def test_event_that_changes_its_date_leaves_no_copy(spark):
     loaded = loads.replay_daily_loads(spark, raw, loads.FACT_EVENT, tempfile.mkdtemp(prefix="dates-", dir="/tmp"))
     dates = sorted((r.user_pseudo_id, r.event_date_dt) for r in loaded.collect())
     assert dates == [("u1", dt.date(2021, 1, 27)), ("u2", dt.date(2021, 1, 26))]
+
+
+def test_daily_order_line_loads_equal_full_build(spark):
+    def full(staged):
+        return orders.fact_order_item(staged, dimensions.dim_items(staging.stage_items(staged), dt.datetime(2021, 2, 21)))
+
+    _equal_to_full(spark, loads.FACT_ORDER_ITEM, full)
