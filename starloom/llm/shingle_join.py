@@ -2,10 +2,11 @@
 
 Two similar sets share a shingle among the rarest of each (their prefixes).
 Documents with equal sets become one node, nodes with equal prefixes and sizes one
-group, and only groups that share a prefix shingle are compared.  Comparing
-goes in two rounds: the first checks one neighbour of each group in the
-shingles' lists, which connects most copies with few comparisons; the second
-checks all that is left, pairs of nodes in different components.
+group; nodes are compared within groups and between groups that share a prefix
+shingle.  Comparing goes in two rounds: the first checks each group's smallest
+node against its other members and one neighbour of the group in the shingles'
+lists, which connects most copies with few comparisons; the second checks all
+that is left, pairs of nodes in different components.
 """
 
 from __future__ import annotations
@@ -161,15 +162,27 @@ def _neighbour_pairs(postings: DataFrame) -> DataFrame:
     return pairs.groupBy("other").agg(F.max_by("one", F.struct("count", "one")).alias("one")).select("one", "other")
 
 
+def _open_members(rooted: DataFrame) -> DataFrame:
+    """Pairs of nodes of one group in different components.  They share their
+    whole prefixes, which is always enough to be similar."""
+    open_ones = rooted.groupBy("group").agg(
+        F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("group")
+    rows = rooted.join(open_ones, "group")
+    a, b = rows.alias("a"), rows.alias("b")
+    return a.join(b, (F.col("a.group") == F.col("b.group")) & (F.col("a.root") < F.col("b.root"))).select(
+        F.col("a.node").alias("one"), F.col("b.node").alias("other"))
+
+
 def _open_pairs(postings: DataFrame) -> DataFrame:
-    """Pairs of nodes in different components that share enough of their
-    prefixes to be similar."""
+    """Pairs of nodes of different groups and components that share enough of
+    their prefixes to be similar."""
     open_ones = postings.groupBy("shingle").agg(
         F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("shingle")
     rows = postings.join(open_ones, "shingle")
     a, b = rows.alias("a"), rows.alias("b")
     sizes = F.col("a.n_shingles"), F.col("b.n_shingles")
-    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.root") < F.col("b.root")) & _sizes_match(*sizes))
+    apart = (F.col("a.root") < F.col("b.root")) & (F.col("a.group") != F.col("b.group"))
+    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & apart & _sizes_match(*sizes))
     counted = pairs.groupBy(
         F.col("a.node").alias("one"), F.col("b.node").alias("other"),
         sizes[0].alias("one_size"), sizes[1].alias("other_size")).count()
@@ -206,7 +219,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     rooted = members.join(first, "node", "left").select("node", "group", F.coalesce("root", "node").alias("root"))
     open_pairs = _open_pairs(postings.select("shingle", "group", "n_shingles").join(rooted, "group"))
-    rest = _similar(stored(open_pairs, "shingle-pairs"), docs)
+    rest = _similar(stored(open_pairs.union(_open_members(rooted)), "shingle-pairs"), docs)
     final = connected_components(first.union(rest))
     found = nodes.join(final, "node", "left").select(
         "n_shingles", "set_print", F.coalesce("root", "node").alias("component_id"))

@@ -48,7 +48,8 @@ def docs(spark, texts):
     return spark.createDataFrame([(i, t, None, "s" + str(i % 3) if i % 7 else None, 0, 0) for i, t in texts], SCHEMA)
 
 
-def test_near_duplicates_equal_all_pairs(docs, texts):
+def _components(texts):
+    """Shingle count and smallest linked doc_id of each text, by comparing all pairs."""
     sets = {}
     for doc_id, text in texts:
         words = _words(text)
@@ -59,8 +60,27 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
             for b in sets:
                 if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                     roots[a] = roots[b] = min(roots[a], roots[b])
+    return {doc_id: (len(own), roots[doc_id]) for doc_id, own in sets.items()}
+
+
+def test_near_duplicates_equal_all_pairs(docs, texts):
     found = {row.doc_id: (row.n_shingles, row.component_id) for row in shingle_join.near_duplicates(docs).collect()}
-    assert found == {doc_id: (len(own), roots[doc_id]) for doc_id, own in sets.items()}
+    assert found == _components(texts)
+
+
+def test_near_duplicates_link_texts_whose_rarest_shingles_no_others_have(spark):
+    rows = []
+    for n in range(12):
+        start = [f"w{n}x{i}" for i in range(11)]
+        ends = [["a", "b"], ["c", "d"], ["c", "e"]]
+        rows += [" ".join(start + end) for end in ends]
+        # Makes the endings frequent, so that the three texts' rarest shingles lie in what all of them share.
+        rows.append(" ".join(" ".join(start[7:] + end) for end in ends * 9))
+    texts = list(enumerate(rows, start=1))
+    expected = _components(texts)
+    assert all(expected[4 * n + 3][1] == 4 * n + 2 for n in range(12))
+    found = shingle_join.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == expected
 
 
 def test_exact_duplicates_keep_the_largest_id(docs, texts):
