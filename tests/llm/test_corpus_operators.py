@@ -208,6 +208,16 @@ def test_languages_and_quality_are_learned(spark):
     assert all((scores[doc_id] >= 0.5) == bool(rows[doc_id][3]) for doc_id in range(300, 400))
 
 
+def test_languages_with_many_rare_ngrams_are_learned_whole(spark):
+    pick = random.Random(8)
+    texts = {lang: "".join(chr(pick.randrange(0x4E00, 0x9F00)) for _ in range(160_000)) for lang in ("one", "two")}
+    labelled = spark.createDataFrame([(n, text, lang) for n, (lang, text) in enumerate(texts.items())], "doc_id long, text string, lang string")
+    parts = [(10 + n, texts[lang][n * 700 :][:60], lang) for n in range(40) for lang in [("one", "two")[n % 2]]]
+    docs = spark.createDataFrame([*parts, parts[0]], "doc_id long, text string, lang string")
+    found = language_models.identify_languages(docs, labelled, part_bytes=1 << 14).collect()
+    assert sorted((row.doc_id, row.lang_pred) for row in found) == sorted((n, lang) for n, _, lang in [*parts, parts[0]])
+
+
 def test_empty_tables_give_no_rows(docs):
     empty = docs.limit(0)
     for result in (
