@@ -191,6 +191,17 @@ def test_licences_are_found_and_near_misses_are_not(spark):
         (1, "MIT"), (4, "Apache-2.0 notice")}
 
 
+def test_each_licence_and_version_is_told_from_the_others(spark):
+    names = list(license_scan.TEMPLATES)
+    docs = spark.createDataFrame(
+        [(n, f"This work is {license_scan.TEMPLATES[name]}.") for n, name in enumerate(names)]
+        + [(1000, "licensed under the GNU General Public License, version 4"),
+           (1001, license_scan.TEMPLATES["GPL notice"].replace("GNU", "GNU Affero"))], "doc_id long, text string")
+    found = {(row.doc_id, row.license) for row in license_scan.find_licenses(docs).collect()}
+    assert {"GPL-2.0", "LGPL-2.1", "ISC", "CC-BY-SA-4.0"} <= set(names)
+    assert found == {*enumerate(names), (1001, "AGPL notice")}
+
+
 def test_languages_and_quality_are_learned(spark):
     pick = random.Random(5)
     syllables = {"one": ["ka", "to", "mi"], "two": ["sch", "ung", "er"]}
