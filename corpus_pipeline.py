@@ -18,8 +18,9 @@ def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
-    scores = jobs.judge_quality(docs, spark.read.parquet(table_path(sf_dir, "labels")))
+    """Drop the documents that the quality classifier rejects; without enough
+    labels for a classifier, none."""
+    scores = jobs.judge_quality(docs, spark.read.parquet(table_path(sf_dir, "labels")), unfitted=1.0)
     return _only(docs, scores.where("predicted = 1"))
 
 

@@ -81,10 +81,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Scores and decisions by a model that learns from four fifths of the labels."""
+def judge_quality(docs: DataFrame, labels: DataFrame, unfitted: float = 0.0) -> DataFrame:
+    """Scores and decisions by a model that learns from four fifths of the
+    labels; all scores are ``unfitted`` if these are too few."""
     taught = labels.where(_id_remainder(5) != 0).select("doc_id", F.col("quality").alias("label"))
-    return quality_model.score_quality(docs, taught).select(
+    return quality_model.score_quality(docs, taught, unfitted).select(
         "doc_id", (_id_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 

@@ -163,21 +163,21 @@ def fit(labelled: DataFrame) -> QualityModel | None:
     return model._replace(calibrated=isotonic(*np.split(counts, 2)))
 
 
-def _score(batches: Iterator[pa.RecordBatch], model: QualityModel | None) -> Iterator[pa.RecordBatch]:
+def _score(batches: Iterator[pa.RecordBatch], model: QualityModel | None, unfitted: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        scores = model.calibrated[model.steps(_stats_of(batch))] if model and len(batch) else np.zeros(len(batch))
+        scores = model.calibrated[model.steps(_stats_of(batch))] if model and len(batch) else np.full(len(batch), unfitted)
         yield pa.record_batch({"doc_id": batch["doc_id"], "score": pa.array(scores, pa.float64())})
 
 
-def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, unfitted: float = 0.0) -> DataFrame:
     """doc_id and score (0 to 1) for every row of ``docs``.
 
     ``labels`` has doc_id and label; rows with a null in either teach nothing,
     and of repeated doc_ids the largest label counts.  Scores depend on the text
-    alone.  Null and empty texts are scored like any other; without labelled
-    texts every score is 0; other columns are ignored.
+    alone.  Null and empty texts are scored like any other; with too few
+    labelled texts for a model every score is ``unfitted``; other columns are ignored.
     """
     stats = materialize(document_statistics(docs))
     known = labels.where("label IS NOT NULL").groupBy("doc_id").agg(F.max("label").alias("label"))
     model = fit(materialize(stats.join(known, "doc_id")))
-    return stats.mapInArrow(functools.partial(_score, model=model), "doc_id long, score double")
+    return stats.mapInArrow(functools.partial(_score, model=model, unfitted=unfitted), "doc_id long, score double")
