@@ -7,3 +7,13 @@ def test_all_texts_stay_without_labels(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
     docs = spark.createDataFrame([(1, "some text"), (2, "more text")], "doc_id long, text string")
     assert corpus_pipeline.keep_good_texts(spark, docs, str(tmp_path)).count() == 2
+
+
+def test_rows_without_or_with_repeated_doc_ids_are_taken_once(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    rows = [(None, "some text", "a"), (7, "more text", "a"), (7, "other words", "a"), (None, "last one", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.keep_good_texts(spark, docs, str(tmp_path))
+    assert sorted(row.text for row in kept.collect()) == sorted(text for _, text, _ in rows)
+    mixed = [row.text for row in corpus_pipeline.mix_to_weights(spark, kept, str(tmp_path)).collect()]
+    assert set(mixed) == {text for _, text, _ in rows} and max(map(mixed.count, mixed)) <= 2
