@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from starloom.config import configure, new_run_dir, table_path
 from starloom.llm import (
     decontamination, digest_index, language_models, license_scan, quality_model, repeated_passages, shingle_join, source_mix,
-    token_counts, token_store,
+    token_counts, token_store, toxicity,
 )
 
 
@@ -89,6 +89,14 @@ def judge_quality(docs: DataFrame, labels: DataFrame, unfitted: float = 0.0) ->
         "doc_id", (_id_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from four fifths of the labels."""
+    taught = _table(spark, data_dir, "labels").where(_id_remainder(5) != 0).select("doc_id", F.col("toxic").alias("label"))
+    return toxicity.score_toxicity(_table(spark, data_dir, "documents"), taught).select(
+        "doc_id", (_id_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "insults")
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that repeat a passage of the benchmark, and whose."""
     found = decontamination.find_benchmark_passages(
