@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starloom.config import configure, new_run_dir, table_path
 from starloom.llm import (
-    decontamination, digest_index, language_models, license_scan, quality_model, repeated_passages, shingle_join, source_mix,
-    token_counts, token_store, toxicity,
+    decontamination, digest_index, fill_in_middle, filter_audit, language_models, license_scan,
+    quality_model, repeated_passages, shingle_join, source_mix, token_counts, token_store, toxicity,
 )
 
 
@@ -120,3 +120,19 @@ def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known licence statements and notices in documents."""
     return license_scan.find_licenses(_table(spark, data_dir, "documents"))
+
+
+def middle_filling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents rearranged for training to fill in their middle, as checksums of
+    the new texts and of the originals rebuilt from them."""
+    made = fill_in_middle.fill_in_middle(_table(spark, data_dir, "documents"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("text").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored_text().cast("binary"), 256).alias("restored_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each language in every order."""
+    return filter_audit.audit_filters(*filter_audit.judge_texts(
+        _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")))
