@@ -29,6 +29,9 @@ from starloom.llm.text_arrays import text_slices, with_text
 
 #: Words that span the machine's space, half of them the most telling ones.
 LANDMARKS = 192
+#: Labelled documents to learn from, at most: a sample by the hash of doc_id.
+#: This many ids and labels are small enough to send to all executors.
+TRAINING_TEXTS = 20_000
 #: Words that the machine learns from, at most: the commonest and a sample of
 #: the others.  Longer words than the second number are not learned from.
 TRAINING_WORDS, TRAINING_LETTERS = 50_000, 40
@@ -147,9 +150,10 @@ def _support_vector_machine(points: np.ndarray, labels: np.ndarray, weights: np.
     for _ in range(20):
         missing = 1 - labels * (points @ solution)
         near = missing > 0
-        scaled = points[near] * weights[near, None]
-        slope = ridge * solution - scaled.T @ (labels[near] * missing[near])
-        step = np.linalg.solve(np.diag(ridge) + scaled.T @ points[near], slope)
+        close = points[near]
+        scaled = close * weights[near, None].astype(np.float32)
+        slope = ridge * solution - scaled.T @ (labels[near] * missing[near]).astype(np.float32)
+        step = np.linalg.solve(np.diag(ridge) + scaled.T @ close, slope)
         solution -= step
         if np.abs(step).max() < 1e-4:
             break
@@ -236,14 +240,16 @@ def _training_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     """Fit on the texts of ``docs`` that ``labels`` (doc_id, label 0 or 1) names.
 
-    Words are counted over all these texts; a bounded number of them reaches
-    the driver.  None if either label is missing or no labelled text has a word.
+    A bounded sample of these texts and of their words teaches the model.  None if either label is missing or no labelled text has a word.
     """
-    known = labels.where("label IS NOT NULL").groupBy("doc_id").agg(F.max("label").alias("label"))
+    known = stored(
+        labels.where("doc_id IS NOT NULL AND label IS NOT NULL").groupBy("doc_id").agg(F.max("label").alias("label"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS), "toxicity-labels")
     # A third of the documents shows how often decisions are right.
     kind = F.concat(F.when(F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0, "later_").otherwise(""),
                     F.when(F.col("label") == 1, "toxic").otherwise("harmless"))
-    taught = with_text(docs, "doc_id", "text").join(known.withColumn("count", kind), "doc_id").select("text", "count")
+    taught = with_text(docs, "doc_id", "text").join(
+        F.broadcast(known.withColumn("count", kind)), "doc_id").select("text", "count")
     sizes = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
     if not sizes.get(0) or not sizes.get(1):
         return None
@@ -259,7 +265,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     # word that is rarer than the limit stands for others like it.
     chance = (F.shiftrightunsigned(F.xxhash64("word"), 11) + 1) / 2.0**53
     sample = counted.withColumn("priority", F.col("documents") / chance).orderBy(
-        F.desc("priority"), "word").limit(TRAINING_WORDS + 1).toPandas()
+        F.desc("priority"), "word").limit(TRAINING_WORDS + 1).drop("telling").toPandas()
     limit = sample["priority"].iloc[-1] if len(sample) > TRAINING_WORDS else 0.0
     sample = sample[:TRAINING_WORDS]
     sample["stands_for"] = np.maximum(1.0, limit / sample["documents"])
