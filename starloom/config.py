@@ -52,12 +52,14 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime SQL settings the jobs rely on.
 
     Timestamps are UTC instants, adaptive execution re-plans joins and
-    coalesces shuffle partitions, and skewed join partitions are split.
+    coalesces shuffle partitions, and skewed join partitions are split. Written
+    timestamps have file statistics, which let time filters skip files.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     return spark
 
 

@@ -26,7 +26,9 @@ from starloom.operators import (
     snapshots,
     staging,
 )
-from starloom.plans import loads, tables, warehouse
+from starloom.plans import loads, snapshot_loads, staging_loads, tables, warehouse
+from starloom.plans.dated_tables import DatedTable
+from starloom.plans.staging_loads import EventStaging
 from starloom.sources import exports
 from starloom.streaming import intraday
 
@@ -531,14 +533,12 @@ def merge_upsert_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the staged rows of the shards from 2025-02-15 on into a table of
     the staged rows before it; the merge runs twice."""
     run_dir = new_run_dir(spark, "merge")
-    path = f"{run_dir}/stg_events"
-    before, after = _staged_before_and_from(spark, data_dir, "20250215")
-    cols = list(staging.STAGED_EVENT_COLUMNS)
-    tables.write_partitioned(before.select(*cols), path, "event_date_dt")
+    table = DatedTable.of_run(spark, "stg_events", run_dir, "event_date_dt")
+    before, after = (staging.staged_event_table(part) for part in _staged_before_and_from(spark, data_dir, "20250215"))
+    table.replace(before)
     for _ in range(2):
-        tables.merge_upsert(spark, after.select(*cols), path, "event_id", "event_date_dt", f"{run_dir}/scratch")
-    schema = after.select(*cols).schema
-    return spark.read.schema(schema).parquet(path).select(*cols)
+        table.upsert(after, "event_id", f"{run_dir}/scratch")
+    return table.read()
 
 
 def overwrite_event_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -558,13 +558,13 @@ def sync_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert a batch whose columns differ from the target's: the result takes
     the batch's columns, old rows reading NULL in the new one."""
     run_dir = new_run_dir(spark, "sync")
-    path = f"{run_dir}/events"
+    table = DatedTable.of_run(spark, "events", run_dir, "event_date_dt")
     before, after = _staged_before_and_from(spark, data_dir, "20250215")
     existing = before.select("event_id", "event_date_dt", "event_name", "page_title")
     batch = after.select("event_id", "event_date_dt", "event_name", "user_pseudo_id")
-    tables.write_partitioned(existing, path, "event_date_dt")
-    tables.merge_upsert(spark, batch, path, "event_id", "event_date_dt", f"{run_dir}/scratch")
-    return spark.read.schema(batch.schema).parquet(path).select(*batch.columns)
+    table.replace(existing)
+    table.upsert(batch, "event_id", f"{run_dir}/scratch")
+    return table.read().select(*batch.columns)
 
 
 def fact_event_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -611,8 +611,12 @@ def user_snapshot_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type-2 history of each client's signed-in id from the daily snapshots."""
-    return snapshots.user_snapshot_history(user_snapshots_table(spark, data_dir))
+    """Type-2 history of each client's signed-in id, kept as a table: the last
+    week's snapshots are loaded one date at a time over a first load of the others."""
+    run_dir = new_run_dir(spark, "snapshot-history")
+    history = DatedTable.of_run(spark, "user_snapshot_history", run_dir, snapshot_loads.OPENED)
+    return snapshot_loads.replay_snapshots(
+        history, user_snapshots_table(spark, data_dir), f"{run_dir}/scratch", loads=7)
 
 
 # ---------------------------------------------------------------- marts
@@ -662,15 +666,28 @@ def intraday_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     then restart the stream from its checkpoint; returns the staging table."""
     configure(spark)
     run_dir = new_run_dir(spark, "intraday")
-    staging_path = f"{run_dir}/stg_events"
-    dates_path = f"{run_dir}/daily_dates"
-    checkpoint = f"{run_dir}/checkpoint"
+    loaded = _event_staging(spark, run_dir)
+    sink = intraday.StagingSink(loaded, f"{run_dir}/scratch")
     source = table_path(data_dir, "web_events_intraday")
-    intraday.run_intraday_ingest(spark, source, staging_path, dates_path, checkpoint, f"{run_dir}/scratch")
-    intraday.load_daily_over_intraday(spark, staged(spark, data_dir), staging_path, dates_path, f"{run_dir}/scratch")
-    intraday.run_intraday_ingest(spark, source, staging_path, dates_path, checkpoint, f"{run_dir}/scratch")
-    schema = staging.staged_event_table(staged(spark, data_dir)).schema
-    return spark.read.schema(schema).parquet(staging_path).select(*staging.STAGED_EVENT_COLUMNS)
+    intraday.run_intraday_ingest(spark, source, sink, f"{run_dir}/checkpoint")
+    shards = raw_daily(spark, data_dir).select("table_suffix").distinct().collect()
+    loaded.load(staging.staged_event_table(staged(spark, data_dir)), [row[0] for row in shards], f"{run_dir}/scratch")
+    intraday.run_intraday_ingest(spark, source, sink, f"{run_dir}/checkpoint")
+    return loaded.table.read()
+
+
+def _event_staging(spark: SparkSession, run_dir: str) -> EventStaging:
+    return EventStaging(DatedTable.of_run(spark, "stg_events", run_dir, "event_date_dt", warehouse.STAGING_CLUSTER),
+                        f"{run_dir}/loaded-shards")
+
+
+def staging_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every intraday and daily shard in a run of its own, in order of their
+    dates; one row per load says how many rows the staging table has after it,
+    how many are intraday rows, and how many late events the shard brought."""
+    run_dir = new_run_dir(spark, "staging-loads")
+    raw = raw_events(spark, data_dir).unionByName(raw_intraday(spark, data_dir))
+    return staging_loads.replay_loads(spark, raw, _event_staging(spark, run_dir), run_dir)
 
 
 def intraday_session_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -679,8 +696,9 @@ def intraday_session_rollup_stream(spark: SparkSession, data_dir: str) -> DataFr
     configure(spark)
     run_dir = new_run_dir(spark, "intraday-sessions")
     source = table_path(data_dir, "web_events_intraday")
+    rollups = DatedTable.of_run(spark, "session_rollups", run_dir, "session_start_date")
+    sink = intraday.SessionRollupSink(_event_staging(spark, run_dir), rollups, f"{run_dir}/scratch")
     for _ in range(2):
-        intraday.run_session_rollup_stream(spark, source, f"{run_dir}/events", f"{run_dir}/rollups",
-                                           f"{run_dir}/checkpoint", f"{run_dir}/scratch")
+        intraday.run_intraday_ingest(spark, source, sink, f"{run_dir}/checkpoint")
     cols = (*sessions.SESSION_KEYS, *sessions.ROLLUP_COLUMNS)
-    return spark.read.parquet(f"{run_dir}/rollups").select(*cols)
+    return rollups.read().select(*cols)

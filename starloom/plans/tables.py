@@ -1,24 +1,15 @@
-"""Writing tables: full rebuilds, keyed upserts, partition backfills and
-clustered layouts on plain Parquet.
-
-Parquet has no MERGE, so an upsert rewrites only the date partitions that hold
-batch rows or older versions of batch keys, swapped in with dynamic partition
-overwrite once all of them are written. The batch itself is kept in a scratch
-folder, which needs a retention rule on the cluster's storage. The lists of touched dates that reach the driver are bounded by the calendar,
-not by the data.
+"""Writing tables: whole replacement behind a catalog switch, clustered
+layouts and backfills of chosen dates.  Tables that are loaded day by day are in
+``dated_tables``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from functools import reduce
-from operator import and_
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -28,10 +19,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _scratch(scratch_dir: str, label: str) -> str:
-    return f"{scratch_dir}/{label}-{uuid.uuid4().hex[:12]}"
-
-
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a written table, optionally with the current explicit schema so
     that partitions written before a column change read consistently."""
@@ -108,16 +95,6 @@ def partition_values(spark: SparkSession, path: str, partition_col: str, data_ty
     return [_parse_partition_value(v, data_type) for v in raw]
 
 
-def read_partitions(spark: SparkSession, path: str, partition_col: str, values, schema) -> DataFrame:
-    """Read only the listed partitions of a table (others are never listed),
-    keeping the partition column."""
-    folders = [f"{path}/{partition_col}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for v in values]
-    folders = [f for f in folders if path_exists(spark, f)]
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
-
-
 def _parse_partition_value(text: str, data_type):
     from pyspark.sql.types import DateType, IntegerType, LongType, StringType
 
@@ -130,126 +107,3 @@ def _parse_partition_value(text: str, data_type):
     if isinstance(data_type, StringType):
         return text
     raise TypeError(f"unsupported partition column type {data_type}")
-
-
-def clear_partition(spark: SparkSession, df_schema, path: str, partition_col: str, value) -> None:
-    """Overwrite one partition with no rows (Spark replaces its contents)."""
-    fields = [f for f in df_schema.fields if f.name != partition_col]
-    empty = spark.createDataFrame([], StructType(fields))
-    folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
-    empty.write.mode("overwrite").parquet(f"{path}/{partition_col}={folder}")
-
-
-class StoredBatch(NamedTuple):
-    """Rows waiting to be upserted, written partitioned like their target."""
-
-    path: str
-    schema: StructType
-
-
-def store_batch(batch: DataFrame, partition_col: str, scratch_dir: str) -> StoredBatch:
-    path = _scratch(scratch_dir, "batch")
-    batch.write.partitionBy(partition_col).parquet(path)
-    return StoredBatch(path, batch.schema)
-
-
-def merge_upsert(spark: SparkSession, batch: DataFrame, target_path: str, key: str, partition_col: str,
-                 scratch_dir: str, cluster_cols: tuple[str, ...] = (), **options) -> DataFrame:
-    """Upsert ``batch`` into a date-partitioned Parquet table on ``key``; see
-    :func:`upsert_stored` for the rules and options."""
-    return upsert_stored(spark, store_batch(batch, partition_col, scratch_dir), target_path, key, partition_col,
-                         cluster_cols, **options)
-
-
-def upsert_stored(
-    spark: SparkSession,
-    stored: StoredBatch,
-    target_path: str,
-    key: str,
-    partition_col: str,
-    cluster_cols: tuple[str, ...] = (),
-    keys_stay_in_partition: bool = False,
-    prefer_greater: str | None = None,
-    keys_only_move_earlier: bool = False,
-    few_changes: bool = False,
-) -> DataFrame:
-    """Upsert a stored batch into a date-partitioned Parquet table on ``key``.
-
-    Rows of the target whose key is in the batch are replaced, new keys are
-    inserted, nothing else is deleted. A key that moved to another date keeps
-    no copy in its old partition; a partition left empty is cleared. The
-    target's columns follow the batch: new columns read NULL on old rows,
-    dropped columns disappear (read the table with the batch's schema).
-
-    ``keys_stay_in_partition`` (a key's date never changes,
-    as for immutable events) skips the search and touches only the batch's
-    dates; ``keys_only_move_earlier`` (a key's date can only decrease, as a
-    session's start when earlier events arrive) searches only partitions on or
-    after the batch's first date. ``few_changes`` is for batches that recompute
-    rows of most dates: they are compared with the stored rows first, and dates
-    without a new or changed row keep their files. With ``prefer_greater``, a
-    stored row whose value in that column is greater than the batch row's is
-    kept instead. Returns the batch as written to scratch storage.
-    """
-    schema = stored.schema
-    columns = schema.fieldNames()
-    b = spark.read.schema(schema).parquet(stored.path).select(*columns)
-    ptype = schema[partition_col].dataType
-    if not path_exists(spark, target_path):
-        _write_content(b, target_path, partition_col, cluster_cols)
-        return b
-    batch_dates = set(partition_values(spark, stored.path, partition_col, ptype))
-    dates = set(batch_dates)
-    if dates and not keys_stay_in_partition:
-        searched = spark.read.schema(schema).parquet(target_path)
-        if keys_only_move_earlier and None not in dates:
-            searched = searched.where(F.col(partition_col) >= F.lit(min(dates)))
-        # Distinct dates only: bounded by the calendar, not by the data.
-        if few_changes:
-            changes = _changed_dates(b, searched, key, partition_col).collect()
-            batch_dates = {r["new_date"] for r in changes}
-            dates = batch_dates | {r["old_date"] for r in changes if r["replaces"]}
-        else:
-            dates |= {r[0] for r in searched.join(b.select(key), key, "left_semi").select(partition_col).distinct().collect()}
-    if not dates:
-        return b
-    touched = read_partitions(spark, target_path, partition_col, dates, schema).select(*columns)
-    incoming = read_partitions(spark, stored.path, partition_col, batch_dates, schema).select(*columns)
-    if prefer_greater is not None:
-        newest = touched.select(key, F.col(prefer_greater).alias("_stored"))
-        incoming = incoming.join(newest, key, "left").where(
-            F.col("_stored").isNull() | (F.col(prefer_greater) >= F.col("_stored"))
-        ).drop("_stored")
-    kept = touched.join(incoming.select(key), key, "left_anti")
-    emptied = dates - batch_dates
-    if emptied:
-        emptied -= {r[0] for r in kept.select(partition_col).distinct().collect()}
-    # Dynamic overwrite swaps partitions in only after every task has written,
-    # so it may read the partitions that it replaces.
-    _write_content(kept.unionByName(incoming).select(*columns), target_path, partition_col, cluster_cols)
-    for value in emptied:
-        clear_partition(spark, schema, target_path, partition_col, value)
-    return b
-
-
-def _changed_dates(batch: DataFrame, target: DataFrame, key: str, partition_col: str) -> DataFrame:
-    """Dates of the batch rows that are new or differ from the stored row, and
-    of the rows that these replace."""
-    new, old = batch.alias("new"), target.alias("old")
-    same = reduce(and_, (F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in batch.columns))
-    return new.join(old, F.col(f"new.{key}") == F.col(f"old.{key}"), "left").where(~same).select(
-        F.col(f"new.{partition_col}").alias("new_date"), F.col(f"old.{partition_col}").alias("old_date"),
-        F.col(f"old.{key}").isNotNull().alias("replaces")).distinct()
-
-
-def _write_content(df: DataFrame, path: str, partition_col: str, cluster_cols: tuple[str, ...]) -> None:
-    """Replace the dates in ``df``, each file sorted by the clustering columns.
-    No shuffle: an upsert batch is small next to the table, and each task
-    writes one sorted file per date it holds."""
-    (
-        df.sortWithinPartitions(partition_col, *cluster_cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )

@@ -1,31 +1,25 @@
 """Same-day (intraday) events as Structured Streaming jobs.
 
 Intraday export files are read as a file stream with the raw schema. Each
-micro-batch is staged like the daily load and upserted on ``event_id`` into a
-staging table partitioned by event date; ``foreachBatch`` writes are
-idempotent (upserts keyed on the event), so a batch replayed after a failure
-changes nothing, and the stream's checkpoint records which files were applied.
-When a date's daily shard is loaded, its rows replace the intraday rows of that
-date, and the date is recorded so later intraday files skip it.
+micro-batch is staged like the daily load and loaded into the staging table as
+the shards it holds; ``foreachBatch`` writes are idempotent, so a batch
+replayed after a failure changes nothing, and the stream's checkpoint records
+which files were applied.  Once a date's daily shard is loaded, intraday rows
+of that date are skipped.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
 from starloom.functions.keys import session_key
 from starloom.operators import sessions
 from starloom.operators.staging import STAGED_EVENT_COLUMNS, dedupe_events, event_projection
-from starloom.plans.tables import clear_partition, merge_upsert, overwrite_partitions, path_exists, read_partitions
+from starloom.plans.dated_tables import DatedTable
+from starloom.plans.staging_loads import INTRADAY, SHARD, EventStaging
 from starloom.sources.schema import RAW_EVENTS
 
-INTRADAY_PATTERN = r"^intraday_[0-9]{8}$"
-DAILY_DATES_SCHEMA = StructType([StructField("event_date_dt", DateType())])
-
 
 def intraday_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
     """The intraday export as a file stream with the explicit raw schema.
@@ -49,38 +43,26 @@ def intraday_stream(spark: SparkSession, path: str, files_per_trigger: int = 1)
 def stage_intraday(raw: DataFrame) -> DataFrame:
     """Staged rows of intraday shards, deduplicated on ``event_id`` with the
     greatest suffix winning (suffixes share a prefix, so they order by date)."""
-    return dedupe_events(event_projection(raw.where(F.col("table_suffix").rlike(INTRADAY_PATTERN))))
+    return dedupe_events(event_projection(raw.where(F.col(SHARD).rlike(INTRADAY))))
 
 
 class StagingSink:
-    """``foreachBatch`` target that upserts staged intraday rows.
-
-    Rows dated on a day whose daily shard is already loaded are skipped.
-    """
+    """``foreachBatch`` target that loads staged intraday rows."""
 
-    def __init__(self, staging_path: str, daily_dates_path: str, scratch_dir: str,
-                 columns: tuple[str, ...] = STAGED_EVENT_COLUMNS):
-        self.staging_path = staging_path
-        self.daily_dates_path = daily_dates_path
+    def __init__(self, staging: EventStaging, scratch_dir: str, columns: tuple[str, ...] | None = STAGED_EVENT_COLUMNS):
+        self.staging = staging
         self.scratch_dir = scratch_dir
         self.columns = columns
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = stage_intraday(batch).select(*self.columns)
-        if path_exists(spark, self.daily_dates_path):
-            # One row per calendar day, so broadcasting it is bounded by the calendar.
-            done = spark.read.schema(DAILY_DATES_SCHEMA).parquet(self.daily_dates_path)
-            rows = rows.join(F.broadcast(done), "event_date_dt", "left_anti")
-        merge_upsert(spark, rows.select(*self.columns), self.staging_path, "event_id", "event_date_dt",
-                     f"{self.scratch_dir}/batch-{batch_id}", keys_stay_in_partition=True,
-                     prefer_greater="table_suffix")
-
-
-def run_intraday_ingest(spark: SparkSession, intraday_path: str, staging_path: str,
-                        daily_dates_path: str, checkpoint: str, scratch_dir: str) -> None:
+        rows = stage_intraday(batch)
+        # One suffix per calendar day.
+        suffixes = [row[0] for row in batch.where(F.col(SHARD).rlike(INTRADAY)).select(SHARD).distinct().collect()]
+        self.staging.load(rows.select(*(self.columns or rows.columns)), suffixes, f"{self.scratch_dir}/batch-{batch_id}")
+
+
+def run_intraday_ingest(spark: SparkSession, intraday_path: str, sink, checkpoint: str) -> None:
     """Consume every intraday file not yet applied, then stop."""
-    sink = StagingSink(staging_path, daily_dates_path, scratch_dir)
     query = (
         intraday_stream(spark, intraday_path)
         .writeStream.foreachBatch(sink)
@@ -91,80 +73,30 @@ def run_intraday_ingest(spark: SparkSession, intraday_path: str, staging_path: s
     query.awaitTermination()
 
 
-def load_daily_over_intraday(spark: SparkSession, staged_daily: DataFrame, staging_path: str,
-                             daily_dates_path: str, scratch_dir: str,
-                             columns: tuple[str, ...] = STAGED_EVENT_COLUMNS) -> None:
-    """Load staged rows of daily shards over what intraday files left.
-
-    Intraday rows of a shard's own date go, as the shard is that date's full
-    export. Late events of older dates join the rows already there. Of an
-    event's versions a daily one beats an intraday one, and a later shard an
-    earlier one, so shards loaded one at a time give the same table as all at
-    once. The shards' dates are recorded, so that later intraday files skip them.
-    """
-    scratch = f"{scratch_dir}/daily-{uuid.uuid4().hex[:12]}"
-    staged_daily.select(*columns).write.parquet(f"{scratch}/rows")
-    rows = spark.read.parquet(f"{scratch}/rows").select(*columns)
-    # Both lists hold one entry per day.
-    shard_dates = [row[0] for row in rows.select(F.to_date("table_suffix", "yyyyMMdd")).distinct().collect()]
-    dates = {row[0] for row in rows.select("event_date_dt").distinct().collect()} | set(shard_dates)
-    intraday = F.col("table_suffix").rlike(INTRADAY_PATTERN)
-    stored = read_partitions(spark, staging_path, "event_date_dt", dates, rows.schema).select(*columns).where(
-        ~(intraday & F.col("event_date_dt").isin(shard_dates)))
-    both = stored.unionByName(rows)
-    latest = both.groupBy("event_id").agg(
-        F.max_by(F.struct(*columns), F.struct(~intraday, F.col("table_suffix"))).alias("event")).select("event.*")
-    latest.write.parquet(f"{scratch}/content")
-    content = spark.read.schema(rows.schema).parquet(f"{scratch}/content")
-    overwrite_partitions(content, staging_path, "event_date_dt")
-    filled = {row[0] for row in content.select("event_date_dt").distinct().collect()}
-    for date in dates - filled:
-        clear_partition(spark, rows.schema, staging_path, "event_date_dt", date)
-    spark.createDataFrame([(date,) for date in shard_dates], DAILY_DATES_SCHEMA).write.mode("append").parquet(daily_dates_path)
-
-
 # ---------------------------------------------------------------- session rollups
 
 
 class SessionRollupSink:
     """``foreachBatch`` target keeping per-session rollups current.
 
-    Each batch is upserted into an intraday event table; the sessions it
+    Each batch is loaded into an intraday event table; the sessions it
     touches are recomputed from all of their events there and upserted into
     the rollup table, so a replayed batch cannot count an event twice.
     """
 
-    def __init__(self, events_path: str, rollup_path: str, scratch_dir: str):
-        self.events_path = events_path
-        self.rollup_path = rollup_path
-        self.scratch_dir = scratch_dir
+    def __init__(self, staging: EventStaging, rollups: DatedTable, scratch_dir: str):
+        self.load = StagingSink(staging, scratch_dir, columns=None)
+        self.rollups = rollups
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        scratch = f"{self.scratch_dir}/batch-{batch_id}"
-        rows = merge_upsert(spark, stage_intraday(batch), self.events_path, "event_id", "event_date_dt",
-                            f"{scratch}/events", keys_stay_in_partition=True, prefer_greater="table_suffix")
-        staged = spark.read.schema(rows.schema).parquet(self.events_path).select(*rows.columns)
-        touched = rows.where(F.col("ga_session_id").isNotNull()).select(
+        self.load(batch, batch_id)
+        touched = stage_intraday(batch).where(F.col("ga_session_id").isNotNull()).select(
             session_key("user_pseudo_id", "ga_session_id").alias("_session")).distinct()
+        staged = self.load.staging.table.read()
         affected = staged.withColumn("_session", session_key("user_pseudo_id", "ga_session_id")).join(
             touched, "_session", "left_semi")
         rollups = sessions.session_rollup(affected).select(
             session_key("user_pseudo_id", "ga_session_id").alias("_session"), "*",
             F.to_date("session_start_ts").alias("session_start_date"),
         )
-        merge_upsert(spark, rollups, self.rollup_path, "_session", "session_start_date", f"{scratch}/rollup",
-                     keys_only_move_earlier=True)
-
-
-def run_session_rollup_stream(spark: SparkSession, intraday_path: str, events_path: str,
-                              rollup_path: str, checkpoint: str, scratch_dir: str) -> None:
-    sink = SessionRollupSink(events_path, rollup_path, scratch_dir)
-    query = (
-        intraday_stream(spark, intraday_path)
-        .writeStream.foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+        self.rollups.upsert(rollups, "_session", f"{self.load.scratch_dir}/rollup-{batch_id}", keys_only_move_earlier=True)

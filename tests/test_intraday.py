@@ -1,33 +1,85 @@
-"""Daily shards over intraday rows: one at a time gives the same as all together."""
+"""Shards loaded one at a time give the same staging table as all at once."""
 
-import os
+import datetime as dt
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.staging import STAGED_EVENT_COLUMNS, stage_events
-from starloom.sources import exports
-from starloom.streaming.intraday import load_daily_over_intraday
-
-
-def test_shards_loaded_one_at_a_time_lose_no_late_events(spark, data_root, tmp_path):
-    raw = exports.read_events(spark, os.path.join(data_root, "sf0.001", "web_events.parquet"))
-    days = ("20250210", "20250211", "20250212")
-    stage_events(raw.where(F.col("table_suffix").isin(*days))).select(*STAGED_EVENT_COLUMNS).write.parquet(str(tmp_path / "daily"))
-    daily = spark.read.parquet(str(tmp_path / "daily"))
-    first = daily.where("table_suffix = '20250211'").limit(1)
-    # Invented for the test: an event of the 11th that only the next day's shard
-    # brings, and intraday copies of the shards' events.
-    late = first.withColumn("event_id", F.lit("late")).withColumn("table_suffix", F.lit("20250212"))
-    daily = daily.unionByName(late)
-    same_day = daily.withColumn("table_suffix", F.concat(F.lit("intraday_"), F.date_format("event_date_dt", "yyyyMMdd")))
-
-    def load(name, shards):
-        staging, dates, scratch = (str(tmp_path / f"{name}-{part}") for part in ("staging", "dates", "scratch"))
-        same_day.write.partitionBy("event_date_dt").parquet(staging)
-        for shard in shards:
-            load_daily_over_intraday(spark, shard, staging, dates, scratch)
-        return sorted(tuple(row) for row in spark.read.parquet(staging).select("event_id", "table_suffix").collect())
-
-    together = load("together", [daily])
-    assert load("apart", [daily.where(F.col("table_suffix") == day) for day in days]) == together
-    assert together == sorted(tuple(row) for row in daily.select("event_id", "table_suffix").collect())
+from starloom.plans.dated_tables import DatedTable
+from starloom.plans.staging_loads import EventStaging, load_order, replay_loads
+from starloom.streaming.intraday import stage_intraday
+from tests.rows import event, frame
+
+DAYS = ["20250110", "20250111", "20250112", "20250113"]
+
+
+@pytest.fixture
+def staging(spark, tmp_path):
+    def make(name):
+        run_dir = f"{tmp_path}/{name}-{random.getrandbits(40):010x}"
+        return EventStaging(DatedTable.of_run(spark, "staged", run_dir, "event_date_dt"), f"{run_dir}/loaded")
+
+    return make
+
+
+def _exports():
+    """Events in their own or later shards, copies of them in other shards and
+    under other dates, and intraday copies; all made up for the test."""
+    pick, rows = random.Random(4), []
+    for number in range(120):
+        day = pick.randrange(len(DAYS))
+        time = f"2025-01-{10 + day} {pick.randrange(24):02}:00:00"
+        for _ in range(pick.choice([1, 1, 1, 2, 3])):
+            suffix = pick.choice(DAYS[day:])
+            date = DAYS[day] if pick.random() < 0.7 else pick.choice(DAYS)
+            kind = "intraday_" if pick.random() < 0.4 else ""
+            rows.append(event(f"u{number}", "page_view", time, 1, suffix=kind + suffix, event_date=date))
+    return [row for row in rows if row["table_suffix"] != "20250113"]
+
+
+def _rows(df):
+    return sorted(tuple(row) for row in df.select("event_id", "event_date_dt", "table_suffix").collect())
+
+
+def _expected(spark, raw):
+    """All loaded shards at once: daily events, then other intraday ones of dates without a daily shard."""
+    daily = stage_events(raw.where(~F.col("table_suffix").startswith("intraday")))
+    full = [row[0] for row in daily.select(F.to_date("table_suffix", "yyyyMMdd")).distinct().collect()]
+    others = stage_intraday(raw).join(daily, "event_id", "left_anti").where(~F.col("event_date_dt").isin(full))
+    return _rows(daily.unionByName(others.select(*daily.columns)))
+
+
+def test_every_load_equals_one_load_of_the_shards_so_far(spark, staging, tmp_path):
+    raw = frame(spark, _exports()).cache()
+    table = staging("apart")
+    suffixes = sorted({row[0] for row in raw.select("table_suffix").distinct().collect()}, key=load_order)
+    for count, suffix in enumerate(suffixes, start=1):
+        shard = raw.where(F.col("table_suffix") == suffix)
+        rows = stage_events(shard).select(*STAGED_EVENT_COLUMNS)
+        table.load(rows, [suffix], str(tmp_path))
+        expected = _expected(spark, raw.where(F.col("table_suffix").isin(suffixes[:count])))
+        assert _rows(table.table.read()) == expected
+        assert table.loaded_shards() == sorted(suffixes[:count])
+    table.load(rows, [suffix], str(tmp_path))
+    assert _rows(table.table.read()) == expected
+    # A late repeat of an older shard takes nothing from newer ones.
+    table.load(stage_events(raw.where(F.col("table_suffix") == suffixes[0])).select(*STAGED_EVENT_COLUMNS), suffixes[:1], str(tmp_path))
+    assert _rows(table.table.read()) == expected
+
+
+def test_an_event_that_changes_its_date_stays_once(spark, staging, tmp_path):
+    raw = frame(spark, [
+        event("u1", "page_view", "2025-01-10 23:59:00", 1),
+        event("u1", "page_view", "2025-01-10 23:59:00", 1, suffix="20250111", event_date="20250111"),
+        event("u2", "page_view", "2025-01-10 10:00:00", 2),
+        event("u3", "page_view", "2025-01-11 10:00:00", 2, suffix="intraday_20250111"),
+        event("u4", "page_view", "2025-01-12 10:00:00", 2, suffix="intraday_20250112"),
+        event("u5", "page_view", "2025-01-12 10:00:00", 2, suffix="other"),
+    ])
+    table = staging("moved")
+    counts = [tuple(row) for row in replay_loads(spark, raw, table, str(tmp_path / "replay-1")).collect()]
+    assert counts == [("20250110", 2, 0, 0), ("intraday_20250111", 3, 1, 0), ("20250111", 2, 0, 0), ("intraday_20250112", 3, 1, 0)]
+    assert sorted((row.user_pseudo_id, row.event_date_dt) for row in table.table.read().collect()) == [
+        ("u1", dt.date(2025, 1, 11)), ("u2", dt.date(2025, 1, 10)), ("u4", dt.date(2025, 1, 12))]

@@ -7,6 +7,7 @@ import tempfile
 
 from starloom.operators import dimensions, events, orders, pageviews, sessions, staging
 from starloom.plans import loads, tables
+from starloom.plans.dated_tables import DatedTable
 from tests.rows import event, frame, golden_events
 
 D1, D2, D3 = dt.date(2025, 1, 1), dt.date(2025, 1, 2), dt.date(2025, 1, 3)
@@ -16,42 +17,30 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def _read(spark, path, like):
-    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+def _table(spark, label):
+    root = tempfile.mkdtemp(prefix=f"{label}-", dir="/tmp")
+    return DatedTable(spark, os.path.basename(root).replace("-", "_").lower(), root, "d"), f"{root}/scratch"
 
 
 def test_upsert_replaces_inserts_and_moves_keys(spark):
-    root = tempfile.mkdtemp(prefix="upsert-", dir="/tmp")
-    path = os.path.join(root, "t")
+    table, scratch = _table(spark, "upsert")
     first = spark.createDataFrame([("a", D1, 1), ("b", D1, 2), ("c", D2, 3)], "k string, d date, v int")
-    tables.merge_upsert(spark, first, path, "k", "d", f"{root}/scratch")
+    table.upsert(first, "k", scratch)
     # "c" moves to D1, leaving D2 empty; "b" changes; "z" is new.
     batch = spark.createDataFrame([("b", D1, 20), ("c", D1, 30), ("z", D3, 9)], "k string, d date, v int")
     for _ in range(2):
-        tables.merge_upsert(spark, batch, path, "k", "d", f"{root}/scratch")
-    got = _rows(_read(spark, path, first))
+        table.upsert(batch, "k", scratch)
+    got = _rows(table.read().select("k", "d", "v"))
     assert got == [("a", D1, 1), ("b", D1, 20), ("c", D1, 30), ("z", D3, 9)]
 
 
 def test_upsert_follows_batch_columns(spark):
-    root = tempfile.mkdtemp(prefix="sync-", dir="/tmp")
-    path = os.path.join(root, "t")
+    table, scratch = _table(spark, "sync")
     old = spark.createDataFrame([("a", D1, "x"), ("b", D2, "y")], "k string, d date, title string")
-    tables.merge_upsert(spark, old, path, "k", "d", f"{root}/scratch")
+    table.upsert(old, "k", scratch)
     batch = spark.createDataFrame([("b", D2, "u2")], "k string, d date, user string")
-    tables.merge_upsert(spark, batch, path, "k", "d", f"{root}/scratch")
-    assert _rows(_read(spark, path, batch)) == [("a", D1, None), ("b", D2, "u2")]
-
-
-def test_upsert_keeps_newer_stored_rows(spark):
-    root = tempfile.mkdtemp(prefix="prefer-", dir="/tmp")
-    path = os.path.join(root, "t")
-    newer = spark.createDataFrame([("a", D1, "20250102")], "k string, d date, suffix string")
-    tables.merge_upsert(spark, newer, path, "k", "d", f"{root}/scratch")
-    older = spark.createDataFrame([("a", D1, "20250101"), ("b", D1, "20250101")], "k string, d date, suffix string")
-    tables.merge_upsert(spark, older, path, "k", "d", f"{root}/scratch", keys_stay_in_partition=True,
-                        prefer_greater="suffix")
-    assert _rows(_read(spark, path, older)) == [("a", D1, "20250102"), ("b", D1, "20250101")]
+    table.upsert(batch, "k", scratch)
+    assert _rows(table.read().select("k", "d", "user")) == [("a", D1, None), ("b", D2, "u2")]
 
 
 def test_publish_replaces_whole_table(spark):
@@ -125,3 +114,14 @@ def test_daily_order_line_loads_equal_full_build(spark):
         return orders.fact_order_item(staged, dimensions.dim_items(staging.stage_items(staged), dt.datetime(2021, 2, 21)))
 
     _equal_to_full(spark, loads.FACT_ORDER_ITEM, full)
+
+
+def test_daily_loads_read_only_shards_of_touched_sessions(spark, tmp_path):
+    rows = [event("u1", "page_view", f"2021-01-{day} 10:00:00", day) for day in range(10, 30)]
+    # A session that the last shard takes up again after two weeks.
+    rows += [event("u2", "page_view", "2021-01-12 10:00:00", 5), event("u2", "page_view", "2021-01-29 10:00:00", 5)]
+    shards = loads.stage_with_activity(spark, frame(spark, rows), str(tmp_path))
+    touched = shards.between("20210129", "20210129").activity.select("user_pseudo_id", "ga_session_id")
+    read = shards.holding(touched)
+    assert {row[0] for row in read.select("table_suffix").collect()} == {"20210112", "20210129"}
+    assert "PartitionFilters: [table_suffix" in read._jdf.queryExecution().executedPlan().toString()
