@@ -20,22 +20,7 @@ WITH ev AS (
   SELECT s.*, f.source, f.medium, f.campaign, f.term, CASE WHEN regexp_matches(source, '^(?:https?://)?([^/]+)') THEN regexp_extract(source, '^(?:https?://)?([^/]+)', 1) ELSE source END AS source_host
   FROM s JOIN first_touch f ON f.user_pseudo_id IS NOT DISTINCT FROM s.user_pseudo_id AND f.ga_session_id = s.ga_session_id
 ), c AS (
-  SELECT *, CASE
-         WHEN (medium = '(none)' OR source IN ('(direct)', 'direct', '')) AND campaign = '' AND term = '' THEN 'Direct'
-         WHEN regexp_matches(medium, 'paid[_\- ]?social')
-              OR (source IN ('facebook', 'fb', 'instagram', 'ig', 'tiktok', 'twitter', 'x', 'linkedin', 'pinterest', 'youtube', 'yt', 'snapchat', 'reddit', 'quora', 'threads', 'wechat', 'weibo', 'vk', 'line') AND regexp_matches(medium, 'display|banner|cpm')) THEN 'Paid Social'
-         WHEN source IN ('facebook', 'fb', 'instagram', 'ig', 'tiktok', 'twitter', 'x', 'linkedin', 'pinterest', 'youtube', 'yt', 'snapchat', 'reddit', 'quora', 'threads', 'wechat', 'weibo', 'vk', 'line') OR medium IN ('social', 'social-network', 'social-media', 'sm') THEN 'Organic Social'
-         WHEN regexp_matches(medium, 'cpc|ppc|paidsearch|paid-search|sem')
-              OR (source IN ('google', 'bing', 'yahoo', 'baidu', 'duckduckgo') AND medium = 'paid') THEN 'Paid Search'
-         WHEN regexp_matches(medium, 'organic|seo') THEN 'Organic Search'
-         WHEN regexp_matches(medium, 'display|banner|cpm') THEN 'Display'
-         WHEN regexp_matches(medium, 'video|cpv|trueview') THEN 'Video'
-         WHEN regexp_matches(medium, 'email|e-mail|newsletter') THEN 'Email'
-         WHEN regexp_matches(medium, 'affiliate') THEN 'Affiliates'
-         WHEN regexp_matches(medium, 'referral')
-              OR (source_host NOT IN ('', '(direct)', 'direct') AND campaign = '' AND medium = '') THEN 'Referral'
-         ELSE 'Unassigned'
-       END AS channel_grouping,
+  SELECT *, {{channel_rules}} AS channel_grouping,
          coalesce(engagement >= 10000 OR pageviews >= 2 OR conversions > 0, false) AS engaged
   FROM h
 )

@@ -9,15 +9,18 @@ Jobs that maintain tables write under a fresh folder below the cluster's
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.config import DEFAULT, configure, new_run_dir, table_path
+from starloom.config import DEFAULT, configure, materialize, new_run_dir, table_path
 from starloom.functions import keys, params, urls
 from starloom.operators import (
+    baskets,
     dimensions,
     events,
+    journeys,
     orders,
     pageviews,
     quality,
@@ -602,6 +605,20 @@ def full_star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.build_all(spark, raw_daily(spark, data_dir), new_run_dir(spark, "warehouse"))
 
 
+#: Names under which the refresh report lists the staging tables.
+STAGING_JOBS = {"stg_events": "staging_events_load", "stg_items": "staging_items_build", "stg_users": "staging_users_build"}
+
+
+def full_refresh_with_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all tables, then refresh them in the same place from February on with
+    other conversion events; rows and conversions of each table but the calendar."""
+    root, raw = new_run_dir(spark, "refresh"), raw_events(spark, data_dir)
+    warehouse.build_tables(spark, raw_daily(spark, data_dir), root)
+    settings = replace(DEFAULT, start_date="20250201", conversion_events=("purchase", "sign_up"))
+    return warehouse.full_refresh(spark, raw, root, settings).where("table_name != 'dim_date'").replace(
+        STAGING_JOBS, subset=["table_name"])
+
+
 # ---------------------------------------------------------------- snapshots
 
 
@@ -658,6 +675,53 @@ def daily_active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_active_users_approx(staged(spark, data_dir))
 
 
+def _staged_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged events, written and read back for jobs that use them several times."""
+    events_once, path = staged(spark, data_dir), f"{new_run_dir(spark, 'staged')}/stg_events"
+    events_once.write.parquet(path)
+    return spark.read.schema(events_once.schema).parquet(path)
+
+
+def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions that view a product, add one to the cart, begin the checkout and buy, per day and device category."""
+    return journeys.purchase_funnel(staged(spark, data_dir))
+
+
+def session_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, conversions and revenue by the client's first channel and the session's own."""
+    return journeys.session_channel_attribution(journeys.session_traffic(staged(spark, data_dir)))
+
+
+def campaign_order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order revenue per channel and campaign by first touch, last touch and equal shares."""
+    st = _staged_once(spark, data_dir)
+    return journeys.campaign_order_attribution(journeys.session_traffic(st), orders.fact_order(st))
+
+
+def acquisition_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients by the week they were first seen in, and how many return and order in each later week."""
+    st = _staged_once(spark, data_dir)
+    return journeys.acquisition_cohorts(st, orders.fact_order(st))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products in the same order, and how much more often than chance."""
+    lines = orders.dedupe_order_lines(orders.purchase_lines(staged(spark, data_dir)))
+    return baskets.products_bought_together(lines.select(F.col("transaction_id").alias("order_key"), "product_item_id"))
+
+
+def pageview_exit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exits, exit rate and median time on page per canonical page and day."""
+    return reports.pageview_exit_pages(fact_pageview(spark, data_dir))
+
+
+def daily_event_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily events per name against the week before; anomalous days are stored and logged."""
+    found = materialize(reports.daily_event_anomalies(staged(spark, data_dir)))
+    quality.store_warnings({"daily_event_anomalies": found.where("is_anomaly")}, f"{new_run_dir(spark, 'anomalies')}/failing")
+    return found
+
+
 # ---------------------------------------------------------------- streams
 
 

@@ -8,6 +8,7 @@ what was stored, warning instead of stopping the load.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
@@ -94,3 +95,13 @@ def quality_report(spark: SparkSession, checks: Mapping[str, DataFrame], store_d
                      .select(F.lit(name).alias("check_name"), "failing_rows"))
     report = reduce(DataFrame.unionByName, parts)
     return report.withColumn("status", F.when(F.col("failing_rows") == 0, "pass").otherwise("warn"))
+
+
+def store_warnings(checks: Mapping[str, DataFrame], store_dir: str) -> None:
+    """Store each check's failing rows and log a warning if there are any; never raises for them."""
+    for name, failing in checks.items():
+        path = f"{store_dir}/{name}"
+        failing.write.parquet(path)
+        count = failing.sparkSession.read.schema(failing.schema).parquet(path).count()
+        if count:
+            logging.getLogger(__name__).warning("%s: %d rows, stored in %s", name, count, path)

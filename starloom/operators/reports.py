@@ -8,12 +8,13 @@ aggregation instead of joining the dimension row by row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.config import materialize
 from starloom.functions import urls
 from starloom.functions.keys import lower_trim_blank
-from starloom.operators.dimensions import classify_channels
+from starloom.operators.dimensions import classify_channels, url_components
 
 
 def daily_session_summary(sessions: DataFrame) -> DataFrame:
@@ -126,3 +127,49 @@ def daily_active_users_approx(staged: DataFrame, rsd: float = 0.01) -> DataFrame
     return staged.groupBy("event_date_dt").agg(
         F.approx_count_distinct("user_pseudo_id", rsd).alias("users")
     )
+
+
+def daily_event_anomalies(staged: DataFrame, days: int = 7) -> DataFrame:
+    """Events per name and date, days without any included, against the mean of
+    the ``days`` dates before; an anomaly differs by over three deviations.
+
+    Counts are compared as whole numbers, so equal days leave no rounding.
+    """
+    counts = materialize(staged.where(F.col("event_date_dt").isNotNull()).groupBy("event_name", "event_date_dt").agg(
+        F.count("*").alias("events")))
+    span = counts.agg(F.min("event_date_dt").alias("first"), F.max("event_date_dt").alias("last")).first()
+    dates = F.explode(F.sequence(F.lit(span["first"]), F.lit(span["last"]))) if span["first"] else F.lit(None).cast("date")
+    grid = counts.select("event_name").distinct().select("event_name", dates.alias("event_date_dt")).join(
+        counts, ["event_name", "event_date_dt"], "left").fillna(0, ["events"])
+    before = Window.partitionBy("event_name").orderBy("event_date_dt").rowsBetween(-days, -1)
+    full = F.count("events").over(before) == days
+    total, squares = F.sum("events").over(before), F.sum(F.col("events") * F.col("events")).over(before)
+    known = grid.select(
+        "*", F.when(full, total).alias("total"), F.when(full, days * squares - total * total).alias("spread"))
+    off = days * F.col("events") - F.col("total")
+    return known.select(
+        "event_date_dt", "event_name", "events", (F.col("total") / days).alias("expected_events"),
+        (F.sqrt("spread") / days).alias("deviation"), (off * off > 9 * F.col("spread")).alias("is_anomaly"))
+
+
+def pageview_exit_pages(views: DataFrame) -> DataFrame:
+    """Page views, exits and the exact median time on page per page and day.
+
+    Times are counted per whole second first, and the median is found along
+    the running counts, so no page's times are gathered in one place.
+    """
+    grain = ("event_date_dt", "page_key")
+    pages = views.where(F.col("page_key").isNotNull())
+    rolled = pages.groupBy(*grain).agg(
+        F.max("page_location").alias("url"), F.count("*").alias("pageviews"), F.count_if("is_exit").alias("exits"))
+    times = pages.where(F.col("time_on_page_sec").isNotNull()).groupBy(*grain, "time_on_page_sec").agg(F.count("*").alias("n"))
+    so_far = Window.partitionBy(*grain).orderBy("time_on_page_sec")
+    ranked = times.select("*", F.sum("n").over(so_far).alias("end"), F.sum("n").over(Window.partitionBy(*grain)).alias("all"))
+    low, high = F.floor((F.col("all") + 1) / 2), F.floor(F.col("all") / 2) + 1
+    holds = lambda place: (F.col("end") >= place) & (F.col("end") - F.col("n") < place)
+    medians = ranked.groupBy(*grain).agg(
+        ((F.max(F.when(holds(low), F.col("time_on_page_sec"))) + F.max(F.when(holds(high), F.col("time_on_page_sec")))) / 2)
+        .alias("median_time_on_page_sec"))
+    return url_components(rolled).join(medians, list(grain), "left").select(
+        *grain, "page_domain", F.col("path").alias("page_path"), "pageviews", "exits",
+        (F.col("exits") / F.col("pageviews")).alias("exit_rate"), "median_time_on_page_sec")

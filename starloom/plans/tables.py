@@ -59,6 +59,8 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str,
         df.repartitionByRange(*[F.col(c) for c in order])
         .sortWithinPartitions(*order)
         .write.mode("overwrite")
+        # Dates without new rows go too, whatever the cluster's default is.
+        .option("partitionOverwriteMode", "static")
         .partitionBy(partition_col)
         .parquet(path)
     )

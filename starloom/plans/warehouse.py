@@ -2,9 +2,8 @@
 
 Staged events are written once, partitioned by event date, and every model
 reads them back from Parquet, so the deduplicating shuffle runs once per build
-and each model scans only the columns it needs. Dimensions are published as
-whole new versions; facts are written partitioned by their date and ordered
-by their filter columns.
+and each model scans only the columns it needs. Every table is overwritten whole;
+facts are written partitioned by their date and ordered by their filter columns.
 """
 
 from __future__ import annotations
@@ -14,9 +13,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.config import DEFAULT, Settings, configure
+from starloom.config import DEFAULT, Settings, configure, table_path
 from starloom.operators import dimensions, events, orders, pageviews, quality, sessions, staging
 from starloom.plans import tables
+from starloom.sources import exports
 
 STAGING_PARTITION = "event_date_dt"
 STAGING_CLUSTER = ("event_name", "user_pseudo_id", "ga_session_id")
@@ -41,19 +41,19 @@ def read_staging(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 
 def build_tables(spark: SparkSession, raw_daily: DataFrame, root: str,
-                 settings: Settings = DEFAULT) -> dict[str, str]:
-    """Build and write all fifteen tables; returns their locations."""
+                 settings: Settings = DEFAULT) -> dict[str, DataFrame]:
+    """Build and write all fifteen tables, ``root/<name>`` each; returns them as
+    read back, with their columns even if they are empty."""
     configure(spark)
-    paths: dict[str, str] = {}
+    built: dict[str, DataFrame] = {}
     wide = staging.stage_events(raw_daily)
-    paths["stg_events"] = f"{root}/stg_events"
-    tables.write_partitioned(wide, paths["stg_events"], STAGING_PARTITION, STAGING_CLUSTER)
-    st = read_staging(spark, paths["stg_events"], wide.schema).select(*wide.columns)
+    tables.write_partitioned(wide, f"{root}/stg_events", STAGING_PARTITION, STAGING_CLUSTER)
+    st = built["stg_events"] = read_staging(spark, f"{root}/stg_events", wide.schema).select(*wide.columns)
 
     def rebuild(name: str, df: DataFrame) -> DataFrame:
-        paths[name] = f"{root}/{name}"
-        df.write.mode("overwrite").parquet(paths[name])
-        return spark.read.schema(df.schema).parquet(paths[name])
+        df.write.mode("overwrite").parquet(f"{root}/{name}")
+        built[name] = tables.read_table(spark, f"{root}/{name}", df.schema)
+        return built[name]
 
     items = rebuild("stg_items", staging.stage_items(st))
     rebuild("stg_users", dimensions.stage_users(st))
@@ -67,39 +67,48 @@ def build_tables(spark: SparkSession, raw_daily: DataFrame, root: str,
     rebuild("dim_user", dimensions.dim_user(st))
 
     facts = {
-        "fact_event": events.fact_event(st),
+        "fact_event": events.fact_event(st, settings.conversion_events),
         "fact_pageview": pageviews.fact_pageview(st),
-        "fact_sessions": sessions.fact_sessions(st),
+        "fact_sessions": sessions.fact_sessions(st, settings.conversion_events),
         "fact_order": orders.fact_order(st),
         "fact_order_item": orders.fact_order_item(st, items_dim),
     }
     for name, df in facts.items():
         partition_col, cluster = FACT_LAYOUT[name]
-        paths[name] = f"{root}/{name}"
-        tables.write_partitioned(df, paths[name], partition_col, cluster)
-    return paths
+        tables.write_partitioned(df, f"{root}/{name}", partition_col, cluster)
+        built[name] = tables.read_table(spark, f"{root}/{name}", df.schema).select(*df.columns)
+    return built
 
 
-def table_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+def table_counts(built: dict[str, DataFrame]) -> DataFrame:
     """Row count of every written table, read from storage."""
     parts = [
-        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), "rows")
-        for name, path in paths.items()
+        table.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        for name, table in built.items()
     ]
     return reduce(DataFrame.unionByName, parts)
 
 
 def build_all(spark: SparkSession, raw_daily: DataFrame, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Full refresh of every table; returns each table's name and row count."""
-    return table_counts(spark, build_tables(spark, raw_daily, root, settings))
+    return table_counts(build_tables(spark, raw_daily, root, settings))
 
 
-def declared_checks(spark: SparkSession, raw: DataFrame, snapshots: DataFrame,
-                    paths: dict[str, str]) -> dict[str, DataFrame]:
+def full_refresh(spark: SparkSession, raw: DataFrame, root: str, settings: Settings) -> DataFrame:
+    """Rebuild every table below ``root`` with ``settings``; returns each table's
+    rows and, where it has any, its conversions."""
+    built = build_tables(spark, exports.scan_daily_shards(raw, settings.start_date), root, settings)
+    conversions = {"fact_event": F.count_if("is_conversion"), "fact_sessions": F.coalesce(F.sum("conversions"), F.lit(0))}
+    return reduce(DataFrame.unionByName, (
+        table.agg(
+            F.count("*").alias("table_rows"), conversions.get(name, F.lit(None)).cast("long").alias("conversions"))
+        .select(F.lit(name).alias("table_name"), "table_rows", "conversions")
+        for name, table in built.items()))
+
+
+def declared_checks(raw: DataFrame, snapshots: DataFrame, t: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The not-null, unique and relationship checks declared on the sources
     and on the built tables, each as a DataFrame of failing rows."""
-    t = {name: spark.read.parquet(path) for name, path in paths.items()}
     checks: dict[str, DataFrame] = {}
     slim_raw = raw.drop("event_params", "user_properties", "items")
     for col in ("event_date", "event_timestamp", "event_name", "user_pseudo_id"):
@@ -159,11 +168,8 @@ def _key_of(table: str) -> str:
 def data_quality_run(spark: SparkSession, data_dir: str, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Build every table, then run all declared checks; failing rows are stored
     and the report warns instead of stopping."""
-    from starloom.config import table_path
-    from starloom.sources import exports
-
     configure(spark)
     raw = exports.read_events(spark, table_path(data_dir, "web_events"))
     snaps = exports.read_user_snapshots(spark, table_path(data_dir, "user_snapshots"))
-    paths = build_tables(spark, exports.scan_daily_shards(raw, settings.start_date), f"{root}/tables", settings)
-    return quality.quality_report(spark, declared_checks(spark, raw, snaps, paths), f"{root}/failing")
+    built = build_tables(spark, exports.scan_daily_shards(raw, settings.start_date), f"{root}/tables", settings)
+    return quality.quality_report(spark, declared_checks(raw, snaps, built), f"{root}/failing")

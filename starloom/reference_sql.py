@@ -2,7 +2,8 @@
 
 Each ``.sql`` file beside the jobs module is named after the job it describes and
 reads the raw export tables as views of the same names. ``{{staged_events}}``
-stands for the staged daily events, ``{{staged_intraday}}`` for the staged
+stands for the staged daily events, ``{{channel_rules}}`` for the channel group of the columns
+source, medium, campaign, term and source_host, ``{{session_traffic}}`` for sessions with their channels, ``{{staged_intraday}}`` for the staged
 intraday events, ``{{staged_items}}`` for their product lines, and ``{{text:KEY}}`` for the text form of event parameter
 ``KEY``. Tests compare each Spark job with its SQL.
 """
@@ -59,6 +60,7 @@ def render(sql: str) -> str:
             text = text.replace("{{staged_events}}", f"{{{{staged_events_{m.group(2)}:{m.group(3)}}}}}")
         return f"({text})"
 
+    sql = sql.replace("{{session_traffic}}", folder.joinpath("session_traffic.fragment").read_text("utf-8").strip())
     sql = _QUERY.sub(include, sql)
     staged = folder.joinpath("staged_events.fragment").read_text("utf-8")
     daily = staged.replace("__SOURCE__", "web_events").replace(
@@ -74,6 +76,7 @@ def render(sql: str) -> str:
         return daily.replace("table_suffix >= '20250101'", f"table_suffix >= '20250101' AND table_suffix {op} '{m.group(2)}'")
 
     sql = _SPLIT.sub(split_staging, sql)
+    sql = sql.replace("{{channel_rules}}", folder.joinpath("channel_rules.fragment").read_text("utf-8").rstrip())
     return _TEXT.sub(_text_form, _URL.sub(_url, sql))
 
 
