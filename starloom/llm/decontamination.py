@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from starloom.llm.phrase_index import PhraseIndex
+from starloom.llm.tables import stored
 from starloom.llm.text_arrays import LETTER_WORDS, hash_windows, hash_words, text_slices, with_text
 
 WINDOW = 10
@@ -190,13 +191,19 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, pass_words: i
     Texts are compared as words of ASCII letters, digits and other characters
     beyond ASCII, ignoring the case of A-Z.  A null text has no words; items
     without words are never found; an item without id is called ``null``; equal
-    items are all listed.  doc_id must be unique, as rows of a document found in
-    several passes are merged by it.  An empty benchmark leaves every document clean.
+    items are all listed.  Repeated rows and rows without doc_id each have a result.
+    An empty benchmark leaves every document clean.
     """
     context = docs.sparkSession.sparkContext
-    found = [
-        with_text(docs, "doc_id", "text").mapInArrow(
-            functools.partial(_scan, phrases=context.broadcast(phrases)), _SCHEMA)
-        for phrases in _passes(benchmark, pass_words)
-    ]
-    return found[0] if len(found) == 1 else _merge(functools.reduce(DataFrame.unionByName, found))
+    passes = [context.broadcast(phrases) for phrases in _passes(benchmark, pass_words)]
+
+    def scan(texts: DataFrame, phrases) -> DataFrame:
+        return with_text(texts, "doc_id", "text").mapInArrow(functools.partial(_scan, phrases=phrases), _SCHEMA)
+
+    if len(passes) == 1:
+        return scan(docs, passes[0])
+    # A document's rows from several passes are merged by its place, as doc_ids may repeat.
+    placed = stored(docs.select(F.monotonically_increasing_id().alias("place"), "doc_id", "text"), "placed-documents")
+    texts = placed.select(F.col("place").alias("doc_id"), "text")
+    merged = _merge(functools.reduce(DataFrame.unionByName, (scan(texts, phrases) for phrases in passes)))
+    return placed.select("place", "doc_id").join(merged.withColumnRenamed("doc_id", "place"), "place").drop("place")

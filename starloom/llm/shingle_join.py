@@ -157,7 +157,8 @@ def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 def _neighbour_pairs(postings: DataFrame) -> DataFrame:
     """For each group the smaller one that most often precedes or follows it
     in the lists of its shingles."""
-    pairs = postings.where(_sizes_match(F.col("n_shingles"), F.col("next_n_shingles"))).groupBy(
+    followed = postings.where("next_group IS NOT NULL")
+    pairs = followed.where(_sizes_match(F.col("n_shingles"), F.col("next_n_shingles"))).groupBy(
         F.least("group", "next_group").alias("one"), F.greatest("group", "next_group").alias("other")).count()
     return pairs.groupBy("other").agg(F.max_by("one", F.struct("count", "one")).alias("one")).select("one", "other")
 

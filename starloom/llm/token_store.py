@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
-from starloom.llm.text_arrays import with_text
+from starloom.llm.text_arrays import bounded_batches, with_text
 
 #: Ids after which a shard ends; a longer document gets a shard of its own.
 SHARD_TOKENS = 1 << 20
@@ -238,7 +238,7 @@ def read_token_documents(spark: SparkSession, path: str) -> DataFrame:
     Starts come from token counts alone: first per part, of which there are as
     many as tasks wrote, then within each part.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    bounded_batches(spark)
     shards = spark.read.schema(_SHARD_SCHEMA).parquet(path)
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
     parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("part_tokens")).select(

@@ -237,3 +237,21 @@ def test_empty_tables_give_no_rows(docs):
         quality_model.score_quality(empty, empty.selectExpr("doc_id", "1 AS label")), license_scan.find_licenses(empty),
     ):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize("pass_words", [8, 10**6])
+def test_repeated_documents_each_have_a_result_in_any_number_of_passes(spark, pass_words):
+    passage = "one two three four five six seven eight nine ten"
+    rows = [(1, f"before {passage} after"), (1, "clean"), (1, "clean"), (None, f"{passage}."), (None, None), (2, "One, two: three FOUR")]
+    benchmark = [("a", passage), ("b", f"{passage} eleven"), ("c", "three four")]
+    found = decontamination.find_benchmark_passages(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(benchmark, "item_id string, text string"), pass_words)
+    assert sorted(((row.doc_id, row.n_words, row.n_hit, row["items"]) for row in found.collect()), key=str) == sorted([
+        (1, 12, 10, ["a", "c"]), (1, 1, 0, []), (1, 1, 0, []), (None, 10, 10, ["a", "c"]), (None, 0, 0, []), (2, 4, 2, ["c"])], key=str)
+
+
+def test_groups_are_compared_with_their_neighbours_first(spark):
+    postings = spark.createDataFrame(
+        [(7, 1, 10, 2, 10), (7, 2, 10, None, None), (8, 2, 10, None, None), (9, 3, 10, None, None)],
+        "shingle long, group long, n_shingles long, next_group long, next_n_shingles long")
+    assert [tuple(row) for row in shingle_join._neighbour_pairs(postings).collect()] == [(1, 2)]
