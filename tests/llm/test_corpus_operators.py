@@ -247,7 +247,7 @@ def test_repeated_documents_each_have_a_result_in_any_number_of_passes(spark, pa
     found = decontamination.find_benchmark_passages(
         spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(benchmark, "item_id string, text string"), pass_words)
     assert sorted(((row.doc_id, row.n_words, row.n_hit, row["items"]) for row in found.collect()), key=str) == sorted([
-        (1, 12, 10, ["a", "c"]), (1, 1, 0, []), (1, 1, 0, []), (None, 10, 10, ["a", "c"]), (None, 0, 0, []), (2, 4, 2, ["c"])], key=str)
+        (1, 12, 10, ["a", "b", "c"]), (1, 1, 0, []), (1, 1, 0, []), (None, 10, 10, ["a", "b", "c"]), (None, 0, 0, []), (2, 4, 2, ["c"])], key=str)
 
 
 def test_groups_are_compared_with_their_neighbours_first(spark):
