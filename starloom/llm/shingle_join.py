@@ -6,12 +6,14 @@ group; nodes are compared within groups and between groups that share a prefix
 shingle.  Comparing goes in two rounds: the first checks each group's smallest
 node against its other members and one neighbour of the group in the shingles'
 lists, which connects most copies with few comparisons; the second checks all
-that is left, pairs of nodes in different components.
+that is left, pairs of nodes in different components.  There, small sketches of
+the sets rule out most pairs before any is written.
 """
 
 from __future__ import annotations
 
 import functools
+import operator
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,8 +29,14 @@ SHINGLE_WORDS = 5
 SIMILARITY = 80
 #: Counters of the shingle frequencies that every task receives.
 COUNTERS = 1 << 20
+#: Longs of the sketch that bounds how much two sets can have in common.
+SKETCH_LONGS = 8
 #: Bits of the marks that tell tasks which texts may be compared.
 MARKS = 1 << 23
+SKETCH_FIELDS = [f"bits_{number}" for number in range(SKETCH_LONGS)]
+PROFILE = (
+    "doc_id long, n_shingles long, set_print binary, prefix_print binary, prefix array<long>, "
+    f"sketch struct<{', '.join(f'{bits}: long' for bits in SKETCH_FIELDS)}>")
 
 
 def _shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -73,10 +81,17 @@ def prefix_length(size: int) -> int:
     return size - -(-SIMILARITY * size // 100) + 1 if size else 0
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit per bucket of shingles: whether the set has an odd number there."""
+    buckets = (mix(shingles) % np.uint64(64 * SKETCH_LONGS)).astype(np.int64)
+    odd = np.bincount(buckets, minlength=64 * SKETCH_LONGS) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _profile(batches: Iterator[pa.RecordBatch], frequencies) -> Iterator[pa.RecordBatch]:
     counts = frequencies.value
     for batch in batches:
-        sizes, prints, groups, prefixes = [], [], [], []
+        sizes, prints, groups, prefixes, sketches = [], [], [], [], []
         for shingles in _shingle_sets(batch["text"]):
             order = np.lexsort((shingles, counts[_counter(shingles)]))
             prefix = shingles[order[: prefix_length(len(shingles))]]
@@ -84,12 +99,15 @@ def _profile(batches: Iterator[pa.RecordBatch], frequencies) -> Iterator[pa.Reco
             prints.append(np.array([mix(shingles).sum(), mix(~shingles).sum()], np.uint64).tobytes())
             groups.append(np.array([mix(prefix).sum(), mix(~prefix).sum()], np.uint64).tobytes())
             prefixes.append(prefix.view(np.int64))
+            sketches.append(_sketch(shingles))
+        bits = np.array(sketches, np.int64).reshape(-1, SKETCH_LONGS)
         ends = np.cumsum([0, *map(len, prefixes)])
         yield pa.record_batch({
             "doc_id": batch["doc_id"], "n_shingles": pa.array(sizes, pa.int64()),
             "set_print": pa.array(prints, pa.binary()), "prefix_print": pa.array(groups, pa.binary()),
             "prefix": pa.ListArray.from_arrays(
-                pa.array(ends, pa.int32()), np.concatenate([np.zeros(0, np.int64), *prefixes]))})
+                pa.array(ends, pa.int32()), np.concatenate([np.zeros(0, np.int64), *prefixes])),
+            "sketch": pa.StructArray.from_arrays(list(map(pa.array, bits.T.copy())), SKETCH_FIELDS)})
 
 
 def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,12 +123,19 @@ def _sizes_match(*sizes: Column) -> Column:
     return F.least(*sizes) * 100 >= F.greatest(*sizes) * SIMILARITY
 
 
-def _enough_shared(shared: Column, *sizes: Column) -> Column:
-    """Whether sets with so many common shingles in their prefixes can be
-    similar.  Past the prefix that ends first, its set has fewer shingles left
-    than 80% of its size, and no other common ones exist."""
-    left = F.ceil(F.greatest(*sizes) * SIMILARITY / 100) - 1
-    return (shared + left) * (100 + SIMILARITY) >= (sizes[0] + sizes[1]) * SIMILARITY
+def _sketches_match() -> Column:
+    """Whether the sets of rows a and b can be similar by their sketches: each
+    bit in which these differ stands for a shingle that only one set has."""
+    apart = functools.reduce(operator.add, (
+        F.bit_count(F.col(f"a.sketch.{bits}").bitwiseXOR(F.col(f"b.sketch.{bits}"))) for bits in SKETCH_FIELDS))
+    return apart * (100 + SIMILARITY) <= (F.col("a.n_shingles") + F.col("b.n_shingles")) * (100 - SIMILARITY)
+
+
+def _first_shared() -> Column:
+    """Whether the common shingle of rows a and b can be the first one of
+    similar sets: enough others must follow it in both."""
+    following = F.least(F.col("a.n_shingles") - F.col("a.place"), F.col("b.n_shingles") - F.col("b.place"))
+    return following * (100 + SIMILARITY) >= (F.col("a.n_shingles") + F.col("b.n_shingles")) * SIMILARITY
 
 
 def _keep_marked(batches: Iterator[pa.RecordBatch], marks) -> Iterator[pa.RecordBatch]:
@@ -164,30 +189,26 @@ def _neighbour_pairs(postings: DataFrame) -> DataFrame:
 
 
 def _open_members(rooted: DataFrame) -> DataFrame:
-    """Pairs of nodes of one group in different components.  They share their
-    whole prefixes, which is always enough to be similar."""
+    """Pairs of nodes of one group in different components that may be similar."""
     open_ones = rooted.groupBy("group").agg(
         F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("group")
     rows = rooted.join(open_ones, "group")
     a, b = rows.alias("a"), rows.alias("b")
-    return a.join(b, (F.col("a.group") == F.col("b.group")) & (F.col("a.root") < F.col("b.root"))).select(
+    apart = F.col("a.root") < F.col("b.root")
+    return a.join(b, (F.col("a.group") == F.col("b.group")) & apart & _sketches_match()).select(
         F.col("a.node").alias("one"), F.col("b.node").alias("other"))
 
 
 def _open_pairs(postings: DataFrame) -> DataFrame:
-    """Pairs of nodes of different groups and components that share enough of
-    their prefixes to be similar."""
+    """Pairs of nodes of different groups and components that share a shingle
+    of their prefixes and may be similar."""
     open_ones = postings.groupBy("shingle").agg(
         F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("shingle")
     rows = postings.join(open_ones, "shingle")
     a, b = rows.alias("a"), rows.alias("b")
-    sizes = F.col("a.n_shingles"), F.col("b.n_shingles")
     apart = (F.col("a.root") < F.col("b.root")) & (F.col("a.group") != F.col("b.group"))
-    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & apart & _sizes_match(*sizes))
-    counted = pairs.groupBy(
-        F.col("a.node").alias("one"), F.col("b.node").alias("other"),
-        sizes[0].alias("one_size"), sizes[1].alias("other_size")).count()
-    return counted.where(_enough_shared(F.col("count"), F.col("one_size"), F.col("other_size"))).select("one", "other")
+    return a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & apart & _first_shared() & _sketches_match()).select(
+        F.col("a.node").alias("one"), F.col("b.node").alias("other")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -203,14 +224,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     frequencies = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs))
     profiles = stored(with_text(docs, "doc_id", "text").mapInArrow(
         functools.partial(_profile, frequencies=frequencies),
-        "doc_id long, n_shingles long, set_print binary, prefix_print binary, prefix array<long>"), "shingle-profiles")
+        PROFILE), "shingle-profiles")
     filled = profiles.where("n_shingles > 0")
     nodes = stored(filled.groupBy("n_shingles", "set_print").agg(
-        F.min("doc_id").alias("node"), F.first("prefix_print").alias("prefix_print")), "shingle-nodes")
+        F.min("doc_id").alias("node"), F.first("prefix_print").alias("prefix_print"),
+        F.first("sketch").alias("sketch")), "shingle-nodes")
     groups = nodes.groupBy("n_shingles", "prefix_print").agg(F.min("node").alias("group"))
-    members = stored(nodes.join(groups, ["n_shingles", "prefix_print"]).select("node", "group"), "shingle-groups")
+    members = stored(nodes.join(groups, ["n_shingles", "prefix_print"]).select(
+        "node", "group", "n_shingles", "sketch"), "shingle-groups")
     lists = filled.join(groups.select(F.col("group").alias("doc_id")), "doc_id", "left_semi").select(
-        F.col("doc_id").alias("group"), "n_shingles", F.explode("prefix").alias("shingle"))
+        F.col("doc_id").alias("group"), "n_shingles", F.posexplode("prefix").alias("place", "shingle"))
     postings = stored(keep_neighbours(
         lists, "shingle", order=("n_shingles", "group"), follow=("group", "n_shingles")), "shingle-postings")
 
@@ -218,8 +241,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = _similar(stored(_neighbour_pairs(postings).union(within).distinct(), "shingle-pairs"), docs)
     first = connected_components(links)
 
-    rooted = members.join(first, "node", "left").select("node", "group", F.coalesce("root", "node").alias("root"))
-    open_pairs = _open_pairs(postings.select("shingle", "group", "n_shingles").join(rooted, "group"))
+    rooted = members.join(first, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    open_pairs = _open_pairs(postings.select("shingle", "place", "group").join(rooted, "group"))
     rest = _similar(stored(open_pairs.union(_open_members(rooted)), "shingle-pairs"), docs)
     final = connected_components(first.union(rest))
     found = nodes.join(final, "node", "left").select(

@@ -83,6 +83,18 @@ def test_near_duplicates_link_texts_whose_rarest_shingles_no_others_have(spark):
     assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == expected
 
 
+def test_near_duplicates_among_many_edited_copies_equal_all_pairs(spark):
+    pick = random.Random(11)
+    texts = []
+    for length in (12, 60, 400):
+        base = [f"t{length}w{i}" for i in range(length)]
+        for copy in range(20):
+            edits = pick.sample(range(length), pick.randrange(1 + length // 20))
+            texts.append((len(texts), " ".join(f"e{copy}x{i}" if i in edits else word for i, word in enumerate(base))))
+    found = shingle_join.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == _components(texts)
+
+
 def test_exact_duplicates_keep_the_largest_id(docs, texts):
     groups = collections.defaultdict(list)
     for doc_id, text in texts:
