@@ -131,11 +131,10 @@ def _sketches_match() -> Column:
     return apart * (100 + SIMILARITY) <= (F.col("a.n_shingles") + F.col("b.n_shingles")) * (100 - SIMILARITY)
 
 
-def _first_shared() -> Column:
-    """Whether the common shingle of rows a and b can be the first one of
-    similar sets: enough others must follow it in both."""
-    following = F.least(F.col("a.n_shingles") - F.col("a.place"), F.col("b.n_shingles") - F.col("b.place"))
-    return following * (100 + SIMILARITY) >= (F.col("a.n_shingles") + F.col("b.n_shingles")) * SIMILARITY
+def _may_lead(place: Column, size: Column, other_size: Column) -> Column:
+    """Whether a shingle at this place of its set can be the first that the set
+    shares with a similar one of the other size: enough others must follow it."""
+    return (size - place) * (100 + SIMILARITY) >= (size + other_size) * SIMILARITY
 
 
 def _keep_marked(batches: Iterator[pa.RecordBatch], marks) -> Iterator[pa.RecordBatch]:
@@ -199,15 +198,23 @@ def _open_members(rooted: DataFrame) -> DataFrame:
         F.col("a.node").alias("one"), F.col("b.node").alias("other"))
 
 
+def _open_postings(postings: DataFrame) -> DataFrame:
+    """Rows of shingles that several components have, as far as the shingle can
+    be the first that the node shares with a similar one."""
+    lists = postings.groupBy("shingle").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.min("n_shingles").alias("least")).where("low < high")
+    return postings.join(lists, "shingle").where(
+        _may_lead(F.col("place"), F.col("n_shingles"), F.col("least"))).select(postings.columns)
+
+
 def _open_pairs(postings: DataFrame) -> DataFrame:
     """Pairs of nodes of different groups and components that share a shingle
     of their prefixes and may be similar."""
-    open_ones = postings.groupBy("shingle").agg(
-        F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("shingle")
-    rows = postings.join(open_ones, "shingle")
-    a, b = rows.alias("a"), rows.alias("b")
+    a, b = postings.alias("a"), postings.alias("b")
     apart = (F.col("a.root") < F.col("b.root")) & (F.col("a.group") != F.col("b.group"))
-    return a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & apart & _first_shared() & _sketches_match()).select(
+    leads = _may_lead(F.col("a.place"), F.col("a.n_shingles"), F.col("b.n_shingles")) & _may_lead(
+        F.col("b.place"), F.col("b.n_shingles"), F.col("a.n_shingles"))
+    return a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & apart & leads & _sketches_match()).select(
         F.col("a.node").alias("one"), F.col("b.node").alias("other")).distinct()
 
 
@@ -242,7 +249,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     first = connected_components(links)
 
     rooted = members.join(first, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    open_pairs = _open_pairs(postings.select("shingle", "place", "group").join(rooted, "group"))
+    open_postings = stored(_open_postings(
+        postings.select("shingle", "place", "group").join(rooted.drop("sketch"), "group")), "open-postings")
+    open_pairs = _open_pairs(open_postings.join(members.select("node", "sketch"), "node"))
     rest = _similar(stored(open_pairs.union(_open_members(rooted)), "shingle-pairs"), docs)
     final = connected_components(first.union(rest))
     found = nodes.join(final, "node", "left").select(
