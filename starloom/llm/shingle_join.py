@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import functools
 import operator
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 80
 #: Counters of the shingle frequencies that every task receives.
 COUNTERS = 1 << 20
+#: Parts in which the counters are added up.
+COUNTER_BLOCKS = 64
 #: Longs of the sketch that bounds how much two sets can have in common.
 SKETCH_LONGS = 8
 #: Bits of the marks that tell tasks which texts may be compared.
@@ -58,8 +61,25 @@ def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for _, _, data, offsets in text_slices(batch["text"]):
             windows = hash_windows(hash_words(data, offsets), SHINGLE_WORDS)
             counts += np.bincount(_counter(windows.hashes), minlength=COUNTERS)
-    used = np.flatnonzero(counts)
-    yield pa.record_batch({"counter": pa.array(used, pa.int32()), "count": counts[used]})
+    yield _packed(dict(enumerate(np.split(counts, COUNTER_BLOCKS))))
+
+
+def _packed(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
+    return pa.record_batch({
+        "block": pa.array(list(blocks), pa.int32()),
+        "counts": pa.array([zlib.compress(counts.tobytes(), 1) for counts in blocks.values()], pa.binary())})
+
+
+def _unpacked(counts: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(counts), np.int64)
+
+
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums = {}
+    for batch in batches:
+        for block, counts in zip(batch["block"].to_pylist(), batch["counts"].to_pylist()):
+            sums[block] = sums.get(block, 0) + _unpacked(counts)
+    yield _packed(sums)
 
 
 def shingle_frequencies(docs: DataFrame) -> np.ndarray:
@@ -68,12 +88,12 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
     Their number is fixed.  Any order of the shingles gives right results;
     these counts only put the frequent ones last.
     """
-    rows = (
-        with_text(docs, "text").mapInArrow(_count_shingles, "counter int, count long")
-        .groupBy("counter").agg(F.sum("count").alias("count")).toArrow())
-    counts = np.zeros(COUNTERS, np.int64)
-    counts[rows["counter"].to_numpy()] = rows["count"].to_numpy()
-    return counts
+    schema = "block int, counts binary"
+    blocks = with_text(docs, "text").mapInArrow(_count_shingles, schema).repartition("block").mapInArrow(_add_counts, schema)
+    counts = np.zeros((COUNTER_BLOCKS, COUNTERS // COUNTER_BLOCKS), np.int64)
+    for row in blocks.collect():
+        counts[row["block"]] = _unpacked(row["counts"])
+    return counts.ravel()
 
 
 def prefix_length(size: int) -> int:
