@@ -28,6 +28,7 @@ from starloom.operators import (
     sessions,
     snapshots,
     staging,
+    visits,
 )
 from starloom.plans import loads, snapshot_loads, staging_loads, tables, warehouse
 from starloom.plans.dated_tables import DatedTable
@@ -687,6 +688,11 @@ def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.purchase_funnel(staged(spark, data_dir))
 
 
+def sessions_by_inactivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits told from pauses of over 30 minutes, with the events that carry no session id."""
+    return visits.sessions_by_inactivity(staged(spark, data_dir))
+
+
 def session_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, conversions and revenue by the client's first channel and the session's own."""
     return journeys.session_channel_attribution(journeys.session_traffic(staged(spark, data_dir)))
