@@ -721,6 +721,11 @@ def pageview_exit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.pageview_exit_pages(fact_pageview(spark, data_dir))
 
 
+def parameter_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parameters and user properties that each event carries, with value types and dates."""
+    return reports.parameter_catalog(staged(spark, data_dir))
+
+
 def daily_event_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily events per name against the week before; anomalous days are stored and logged."""
     found = materialize(reports.daily_event_anomalies(staged(spark, data_dir)))

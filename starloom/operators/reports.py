@@ -8,7 +8,7 @@ aggregation instead of joining the dimension row by row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.config import materialize
@@ -173,3 +173,37 @@ def pageview_exit_pages(views: DataFrame) -> DataFrame:
     return url_components(rolled).join(medians, list(grain), "left").select(
         *grain, "page_domain", F.col("path").alias("page_path"), "pageviews", "exits",
         (F.col("exits") / F.col("pageviews")).alias("exit_rate"), "median_time_on_page_sec")
+
+
+def parameter_catalog(staged: DataFrame) -> DataFrame:
+    """Which parameters and user properties each event carries: how many events
+    hold the key, hold it more than once, or hold a value in each slot, and when.
+
+    Null list entries are ignored; a null key is a key of its own.
+    """
+    def keys_of(source: str) -> Column:
+        whole = F.coalesce(F.col(source), F.array().cast(staged.schema[source].dataType))
+        entries = F.filter(whole, lambda entry: entry.isNotNull())
+        return F.transform(
+            F.array_distinct(F.transform(entries, lambda entry: entry["key"])),
+            lambda key: F.struct(
+                F.lit(source).alias("source"), key.alias("param_key"),
+                F.transform(F.filter(entries, lambda entry: entry["key"].eqNullSafe(key)), lambda entry: entry["value"]).alias("values")))
+
+    def filled(slot: str) -> Column:
+        return F.count_if(F.exists("values", lambda value: value[f"{slot}_value"].isNotNull()))
+
+    # One more row per event counts all events of the name in the same pass.
+    whole_event = F.transform(F.array(F.lit("event")), lambda source: F.struct(
+        source.alias("source"), F.lit(None).cast("string").alias("param_key"),
+        F.array().cast("array<struct<string_value:string,int_value:long,float_value:double,double_value:double>>").alias("values")))
+    held = staged.select("event_name", "event_date_dt", F.inline(
+        F.concat(whole_event, keys_of("event_params"), keys_of("user_properties"))))
+    counted = held.groupBy("source", "event_name", "param_key").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(F.size("values") > 1).alias("repeated_events"),
+        *(filled(slot).alias(f"{slot}_events") for slot in ("string", "int", "float", "double")),
+        F.min("event_date_dt").alias("first_date"), F.max("event_date_dt").alias("last_date"))
+    total = F.max(F.when(F.col("source") == "event", F.col("events"))).over(Window.partitionBy("event_name"))
+    return counted.withColumn("share", F.col("events") / total).where("source != 'event'").select(
+        "source", "event_name", "param_key", "events", "share", "repeated_events",
+        "string_events", "int_events", "float_events", "double_events", "first_date", "last_date")
