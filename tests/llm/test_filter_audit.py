@@ -61,3 +61,11 @@ def test_every_order_equals_filtering_step_by_step(spark):
 def test_empty_tables(spark):
     empty = judge_texts(spark.createDataFrame([], DOCS), spark.createDataFrame([], LABELS))
     assert audit_filters(*empty).count() == 0
+
+
+def test_tables_with_rows_per_document_are_not_broadcast(spark):
+    documents = spark.createDataFrame([(1, "en", True, False)], "document long, part string, good boolean, toxic boolean")
+    failures = spark.createDataFrame([(1, "A"), (1, "B")], "document long, filter string")
+    plan = audit_filters(documents, failures)._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join [document#" in line]
+    assert len(joins) >= 2 and all("SortMergeJoin" in line for line in joins)
