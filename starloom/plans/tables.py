@@ -66,6 +66,19 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str,
     )
 
 
+def write_dates_in_place(df: DataFrame, path: str, partition_col: str, cluster_cols: tuple[str, ...] = (),
+                         keep_other_dates: bool = False) -> None:
+    """Write rows whose partitions already hold few dates each, without another
+    shuffle; rows within each file are ordered by the clustering columns."""
+    (
+        df.sortWithinPartitions(partition_col, *cluster_cols)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic" if keep_other_dates else "static")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str,
                          cluster_cols: tuple[str, ...] = ()) -> None:
     """Replace only the partitions present in ``df``; other dates stay."""

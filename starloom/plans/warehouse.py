@@ -30,10 +30,12 @@ FACT_LAYOUT = {
 }
 
 
-def write_staging(spark: SparkSession, staged: DataFrame, path: str) -> None:
-    """Write staged events partitioned by event date, replacing the dates the
-    load covers; a rerun over the same shards leaves the table unchanged."""
-    tables.overwrite_partitions(staged, path, STAGING_PARTITION, STAGING_CLUSTER)
+def write_staging(raw_daily: DataFrame, path: str) -> None:
+    """Stage daily shards and write the published columns partitioned by event
+    date, replacing the dates the load covers; a rerun over the same shards
+    leaves the table unchanged."""
+    staged = staging.staged_event_table(staging.stage_events_by_time(raw_daily))
+    tables.write_dates_in_place(staged, path, STAGING_PARTITION, STAGING_CLUSTER, keep_other_dates=True)
 
 
 def read_staging(spark: SparkSession, path: str, schema=None) -> DataFrame:

@@ -2,14 +2,16 @@
 
 import datetime as dt
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starloom.operators import dimensions, quality, snapshots
+from starloom.operators import dimensions, quality, snapshots, staging
 from starloom.operators.ordering import sequence_within_groups
+from tests.rows import event, frame
 
 
 def test_sequence_matches_window_with_a_hot_group(spark):
@@ -112,3 +114,18 @@ def test_checks_catch_planted_faults(spark):
     cats = spark.createDataFrame([("mobile",), ("Mobile",), ("tv",), ("tv",), (None,)], "c string")
     bad = {r.value: r.rows for r in quality.check_accepted_values(cats, "c", ["mobile"]).collect()}
     assert bad == {"Mobile": 1, "tv": 2}
+
+
+def _planned(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_copies_are_found_with_one_shuffle_and_no_sort_before_it(spark):
+    shards = [event("u1", "page_view", "2025-01-05 23:59:00", 1),
+              event("u1", "page_view", "2025-01-05 23:59:00", 1, suffix="20250106", event_date="20250106"),
+              event("u2", "page_view", "2025-01-05 10:00:00", 2)]
+    for stage in (staging.stage_events_by_time,):
+        staged = stage(frame(spark, shards))
+        above, below = re.split(r"\bExchange\b", _planned(staged))
+        assert "Sort" in above and "Sort" not in below
+        assert {(r.user_pseudo_id, r.table_suffix) for r in staged.collect()} == {("u1", "20250106"), ("u2", "20250105")}
