@@ -48,8 +48,8 @@ def build_tables(spark: SparkSession, raw_daily: DataFrame, root: str,
     read back, with their columns even if they are empty."""
     configure(spark)
     built: dict[str, DataFrame] = {}
-    wide = staging.stage_events(raw_daily)
-    tables.write_partitioned(wide, f"{root}/stg_events", STAGING_PARTITION, STAGING_CLUSTER)
+    wide = staging.stage_events_by_time(raw_daily)
+    tables.write_dates_in_place(wide, f"{root}/stg_events", STAGING_PARTITION, STAGING_CLUSTER)
     st = built["stg_events"] = read_staging(spark, f"{root}/stg_events", wide.schema).select(*wide.columns)
 
     def rebuild(name: str, df: DataFrame) -> DataFrame:
@@ -77,7 +77,9 @@ def build_tables(spark: SparkSession, raw_daily: DataFrame, root: str,
     }
     for name, df in facts.items():
         partition_col, cluster = FACT_LAYOUT[name]
-        tables.write_partitioned(df, f"{root}/{name}", partition_col, cluster)
+        # Events come row by row from staging files, which hold a date each.
+        write = tables.write_dates_in_place if name == "fact_event" else tables.write_partitioned
+        write(df, f"{root}/{name}", partition_col, cluster)
         built[name] = tables.read_table(spark, f"{root}/{name}", df.schema).select(*df.columns)
     return built
 
