@@ -124,7 +124,7 @@ def test_copies_are_found_with_one_shuffle_and_no_sort_before_it(spark):
     shards = [event("u1", "page_view", "2025-01-05 23:59:00", 1),
               event("u1", "page_view", "2025-01-05 23:59:00", 1, suffix="20250106", event_date="20250106"),
               event("u2", "page_view", "2025-01-05 10:00:00", 2)]
-    for stage in (staging.stage_events_by_time,):
+    for stage in (staging.stage_events, staging.stage_events_by_time):
         staged = stage(frame(spark, shards))
         above, below = re.split(r"\bExchange\b", _planned(staged))
         assert "Sort" in above and "Sort" not in below
