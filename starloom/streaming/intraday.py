@@ -21,16 +21,18 @@ from starloom.plans.staging_loads import INTRADAY, SHARD, EventStaging
 from starloom.sources.schema import RAW_EVENTS
 
 
-def intraday_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def intraday_stream(spark: SparkSession, path: str, bytes_per_batch: int = 1 << 30) -> DataFrame:
     """The intraday export as a file stream with the explicit raw schema.
 
     ``path`` is the folder new intraday files land in, or a single export
-    file, in which case its folder is watched for files of that name.
+    file, in which case its folder is watched for files of that name.  A
+    micro-batch takes waiting files up to ``bytes_per_batch``: each one rewrites the
+    dates it touches, so a batch per file would rewrite them once per file.
     """
     reader = (
         spark.readStream.format("parquet")
         .schema(RAW_EVENTS)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_batch)
     )
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starloom.operators.staging import STAGED_EVENT_COLUMNS, stage_events
 from starloom.plans.dated_tables import DatedTable
 from starloom.plans.staging_loads import EventStaging, load_order, replay_loads
-from starloom.streaming.intraday import stage_intraday
+from starloom.streaming.intraday import run_intraday_ingest, stage_intraday
 from tests.rows import event, frame
 
 DAYS = ["20250110", "20250111", "20250112", "20250113"]
@@ -83,3 +83,13 @@ def test_an_event_that_changes_its_date_stays_once(spark, staging, tmp_path):
     assert counts == [("20250110", 2, 0, 0), ("intraday_20250111", 3, 1, 0), ("20250111", 2, 0, 0), ("intraday_20250112", 3, 1, 0)]
     assert sorted((row.user_pseudo_id, row.event_date_dt) for row in table.table.read().collect()) == [
         ("u1", dt.date(2025, 1, 11)), ("u2", dt.date(2025, 1, 10)), ("u4", dt.date(2025, 1, 12))]
+
+
+def test_waiting_files_share_a_batch(spark, tmp_path):
+    for number in range(3):
+        day = event(f"u{number}", "page_view", "2025-01-10 10:00:00", 1, suffix="intraday_20250110")
+        frame(spark, [day]).coalesce(1).write.mode("append").parquet(str(tmp_path / "export"))
+    batches = []
+    run_intraday_ingest(
+        spark, str(tmp_path / "export"), lambda batch, batch_id: batches.append(batch.count()), str(tmp_path / "checkpoint"))
+    assert batches == [3]
