@@ -3,6 +3,7 @@ changes, full replacement, and daily loads that equal a full build."""
 
 import datetime as dt
 import os
+import pathlib
 import tempfile
 
 from starloom.operators import dimensions, events, orders, pageviews, sessions, staging
@@ -125,3 +126,16 @@ def test_daily_loads_read_only_shards_of_touched_sessions(spark, tmp_path):
     read = shards.holding(touched)
     assert {row[0] for row in read.select("table_suffix").collect()} == {"20210112", "20210129"}
     assert "PartitionFilters: [table_suffix" in read._jdf.queryExecution().executedPlan().toString()
+
+
+def test_pageview_loads_write_only_new_and_changed_views(spark):
+    rows = [event("u1", "page_view", f"2021-01-{day} 10:00:00", day) for day in (26, 27, 28)]
+    rows += [event("u2", "page_view", "2021-01-26 10:00:00", 5)]
+    # The view at 23:50 gets a next one in the last shard.
+    rows += [event("u3", "page_view", "2021-01-27 23:50:00", 6), event("u3", "page_view", "2021-01-28 00:10:00", 6)]
+    run_dir = tempfile.mkdtemp(prefix="changes-", dir="/tmp")
+    loads.replay_daily_loads(spark, frame(spark, rows), loads.FACT_PAGEVIEW, run_dir)
+    batches = [spark.read.parquet(str(path)).count()
+               for path in sorted(pathlib.Path(run_dir).glob("scratch/batch-*"), key=os.path.getmtime)
+               if list(path.glob("event_date_dt=*"))]
+    assert batches == [2, 2, 3]
