@@ -58,19 +58,23 @@ def _channel(source: Column, medium: Column, campaign: Column, term: Column) ->
     return labels.channel_grouping(*(lower_trim_blank(value) for value in (source, medium, campaign, term)))
 
 
+def own_traffic() -> Column:
+    """The traffic that an event itself names in its parameters; NULL if none."""
+    named = [params.param_str("event_params", name).alias(name) for name in TRAFFIC_PARAMS]
+    return F.when(F.coalesce(*named).isNotNull(), F.struct(*named))
+
+
 def session_traffic(staged: DataFrame, conversions=CONVERSION_EVENTS) -> DataFrame:
     """Per session its start, conversions and revenue, the channel by which its
     client first came, and the channel and campaign of its own traffic.
 
-    A session's own traffic is that of its earliest event that names any; none is
-    direct traffic.
+    A session's own traffic is that of its earliest event that names any (column
+    ``own``, see :func:`own_traffic`); none is direct traffic.
     """
-    own = [params.param_str("event_params", name).alias(name) for name in TRAFFIC_PARAMS]
-    needed = staged.where(F.col("ga_session_id").isNotNull()).withColumn("own", F.struct(*own))
-    named = F.coalesce(*(F.col(f"own.{name}") for name in TRAFFIC_PARAMS)).isNotNull()
-    rolled = needed.groupBy(*SESSION_KEYS).agg(
+    named = F.col("own").isNotNull()
+    rolled = staged.where(F.col("ga_session_id").isNotNull()).groupBy(*SESSION_KEYS).agg(
         *session_aggregates(conversions),
-        F.min_by(F.when(named, F.col("own")), F.when(named, F.struct("event_timestamp_utc", "event_id"))).alias("_own"))
+        F.min_by("own", F.when(named, F.struct("event_timestamp_utc", "event_id"))).alias("_own"))
     nothing = F.lit("")
     return rolled.select(
         *SESSION_KEYS, "session_start_ts", "conversions", "revenue",
