@@ -139,3 +139,28 @@ def test_pageview_loads_write_only_new_and_changed_views(spark):
                for path in sorted(pathlib.Path(run_dir).glob("scratch/batch-*"), key=os.path.getmtime)
                if list(path.glob("event_date_dt=*"))]
     assert batches == [2, 2, 3]
+
+
+def test_session_loads_write_only_new_and_changed_sessions(spark):
+    rows = [event("u1", "page_view", f"2021-01-{day} 10:00:00", day) for day in (26, 27, 28)]
+    # Sessions that the last shard adds events to, one of them without a client id.
+    rows += [event(client, "page_view", f"2021-01-{at}", 6) for client in ("u2", None) for at in ("27 23:50:00", "28 00:10:00")]
+    # An event of the night before that comes with the last shard moves its session.
+    rows += [event(None, "page_view", "2021-01-27 10:00:00", 7), event(None, "scroll", "2021-01-26 23:00:00", 7, suffix="20210128")]
+    raw, run_dir = frame(spark, rows), tempfile.mkdtemp(prefix="sessions-", dir="/tmp")
+    loaded = loads.replay_daily_loads(spark, raw, loads.FACT_SESSIONS, run_dir)
+    full = sessions.fact_sessions(staging.stage_events(raw)).select(*loaded.columns)
+    assert sorted(map(str, loaded.collect())) == sorted(map(str, full.collect()))
+    batches = [spark.read.parquet(str(path)).where("user_pseudo_id IS NOT NULL").count()
+               for path in sorted(pathlib.Path(run_dir).glob("scratch/batch-*"), key=os.path.getmtime)
+               if list(path.glob("session_start_date=*"))]
+    # The sessions without a client id are written again by the repeated load.
+    assert batches == [1, 2, 2, 0]
+
+
+def test_session_loads_do_not_move_events(spark, tmp_path):
+    rows = [event(f"u{number}", "page_view", "2021-01-26 10:00:00", number) for number in range(9)]
+    shards = loads.stage_session_events(spark, frame(spark, rows), str(tmp_path), 4)
+    batch, days = loads.recompute_sessions(shards, shards.between("20210126", "20210126"))
+    assert batch.count() == 9 and days == {dt.date(2021, 1, 26)}
+    assert "Exchange" not in batch._jdf.queryExecution().executedPlan().toString()
