@@ -154,8 +154,9 @@ def test_session_loads_write_only_new_and_changed_sessions(spark):
     batches = [spark.read.parquet(str(path)).where("user_pseudo_id IS NOT NULL").count()
                for path in sorted(pathlib.Path(run_dir).glob("scratch/batch-*"), key=os.path.getmtime)
                if list(path.glob("session_start_date=*"))]
-    # The sessions without a client id are written again by the repeated load.
     assert batches == [1, 2, 2, 0]
+    # The repeated load leaves the table's files alone, sessions without a client id included.
+    assert len(list(pathlib.Path(run_dir).glob("fact_sessions_*/2*"))) == 3
 
 
 def test_session_loads_do_not_move_events(spark, tmp_path):
