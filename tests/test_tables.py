@@ -141,6 +141,21 @@ def test_pageview_loads_write_only_new_and_changed_views(spark):
     assert batches == [2, 2, 3]
 
 
+def test_event_loads_write_only_new_and_changed_events(spark):
+    rows = [event(f"u{day}", "page_view", f"2021-01-{day} 10:00:00", day) for day in (26, 27, 28)]
+    # The last shard exports two older events again, one of them with another device.
+    rows += [event("u26", "page_view", "2021-01-26 10:00:00", 26, suffix="20210128"),
+             event("u27", "page_view", "2021-01-27 10:00:00", 27, suffix="20210128", device={"category": "tablet"})]
+    raw, run_dir = frame(spark, rows), tempfile.mkdtemp(prefix="events-", dir="/tmp")
+    loaded = loads.replay_daily_loads(spark, raw, loads.FACT_EVENT, run_dir)
+    full = events.fact_event(staging.stage_events(raw)).select(*loaded.columns)
+    assert sorted(map(str, loaded.collect())) == sorted(map(str, full.collect()))
+    batches = [spark.read.parquet(str(path)).count()
+               for path in sorted(pathlib.Path(run_dir).glob("scratch/batch-*"), key=os.path.getmtime)
+               if list(path.glob("event_date_dt=*"))]
+    assert batches == [1, 1, 2]
+
+
 def test_session_loads_write_only_new_and_changed_sessions(spark):
     rows = [event("u1", "page_view", f"2021-01-{day} 10:00:00", day) for day in (26, 27, 28)]
     # Sessions that the last shard adds events to, one of them without a client id.
