@@ -30,8 +30,11 @@ def latest_non_null(c: str | Column, order: Column | None = None) -> Column:
 def latest_non_empty(c: str | Column, order: Column | None = None) -> Column:
     """The value of the latest row where it is neither NULL nor ''."""
     col = F.col(c) if isinstance(c, str) else c
-    ok = col.isNotNull() & (col != "")
-    return F.max_by(col, F.when(ok, order if order is not None else _order()))
+    return F.max_by(col, _when_filled(col, order if order is not None else _order()))
+
+
+def _when_filled(col: Column, order: Column) -> Column:
+    return F.when(col.isNotNull() & (col != ""), order)
 
 
 # ---------------------------------------------------------------- device
@@ -148,6 +151,17 @@ ITEM_LATEST = (
 )
 
 
+def latest_lines(items: DataFrame, *within: str) -> DataFrame:
+    """The product lines that give a product its latest attributes, for each
+    combination of ``within``.  These few lines stand for all when the latest
+    attributes over several combinations are sought."""
+    order = ("event_timestamp_utc", "event_id", "item_index")
+    line = F.struct(*order, "item_price", *(src for src, _ in ITEM_LATEST))
+    picked = F.array(*(F.max_by(line, _when_filled(F.col(src), F.struct(*order))) for src, _ in ITEM_LATEST))
+    return items.groupBy("item_key", *within).agg(F.array_distinct(F.array_compact(picked)).alias("lines")).select(
+        "item_key", *within, F.inline("lines"))
+
+
 def dim_items(items: DataFrame, as_of: dt.datetime, active_days: int = 180) -> DataFrame:
     """One row per product key: latest non-empty attributes, first and last
     seen, price statistics and a recent-activity flag."""

@@ -9,7 +9,7 @@ import tempfile
 from starloom.operators import dimensions, events, orders, pageviews, sessions, staging
 from starloom.plans import loads, tables
 from starloom.plans.dated_tables import DatedTable
-from tests.rows import event, frame, golden_events
+from tests.rows import event, frame, golden_events, item, param
 
 D1, D2, D3 = dt.date(2025, 1, 1), dt.date(2025, 1, 2), dt.date(2025, 1, 3)
 
@@ -75,8 +75,6 @@ def test_daily_event_loads_equal_full_build(spark):
 
 
 def test_session_moved_by_a_late_event_leaves_no_copy(spark):
-    from tests.rows import param
-
     rows = [
         event("u9", "page_view", "2021-01-27 10:00:00", 77, [param("page_location", "https://a.example/x")]),
         event("u9", "page_view", "2021-01-27 10:05:00", 77),
@@ -117,6 +115,23 @@ def test_daily_order_line_loads_equal_full_build(spark):
     _equal_to_full(spark, loads.FACT_ORDER_ITEM, full)
 
 
+def test_order_line_loads_stage_orders_and_latest_product_lines_only(spark):
+    rows = [event("u1", "view_item", f"2021-01-26 10:0{number}:00", 1, items=[item("A", 5.0, item_brand=f"brand {number}")])
+            for number in range(9)]
+    # The second shard exports the latest event again, now without its product line.
+    rows += [event("u2", "view_item", "2021-01-26 23:00:00", 2, items=lines, suffix=suffix, event_date="20210126")
+             for suffix, lines in (("20210126", [item("A", 5.0, item_brand="gone")]), ("20210127", []))]
+    rows += [event("u1", "purchase", "2021-01-27 11:00:00", 1, [param("transaction_id", "T1")], [item("A", 5.0, 1, 5.0)])]
+    raw, run_dir = frame(spark, rows), tempfile.mkdtemp(prefix="lines-", dir="/tmp")
+    loaded = loads.replay_daily_loads(spark, raw, loads.FACT_ORDER_ITEM, run_dir)
+    staged = staging.stage_events(raw)
+    full = orders.fact_order_item(staged, dimensions.dim_items(staging.stage_items(staged), dt.datetime(2021, 1, 28)))
+    assert _rows(loaded) == _rows(full.select(*loaded.columns)) and loaded.first().item_brand == "brand 8"
+    assert [row.event_name for row in spark.read.parquet(f"{run_dir}/shards/events").collect()] == ["purchase"]
+    # One line of the nine views, the one exported again and the purchase.
+    assert spark.read.parquet(f"{run_dir}/shards/lines").count() == 3
+
+
 def test_daily_loads_read_only_shards_of_touched_sessions(spark, tmp_path):
     rows = [event("u1", "page_view", f"2021-01-{day} 10:00:00", day) for day in range(10, 30)]
     # A session that the last shard takes up again after two weeks.
