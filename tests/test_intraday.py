@@ -83,6 +83,9 @@ def test_an_event_that_changes_its_date_stays_once(spark, staging, tmp_path):
     assert counts == [("20250110", 2, 0, 0), ("intraday_20250111", 3, 1, 0), ("20250111", 2, 0, 0), ("intraday_20250112", 3, 1, 0)]
     assert sorted((row.user_pseudo_id, row.event_date_dt) for row in table.table.read().collect()) == [
         ("u1", dt.date(2025, 1, 11)), ("u2", dt.date(2025, 1, 10)), ("u4", dt.date(2025, 1, 12))]
+    # Shards are staged without columns that the table lacks, and only the moved event was sought out.
+    assert set(spark.read.parquet(str(tmp_path / "replay-1/shards")).columns) == set(STAGED_EVENT_COLUMNS)
+    assert spark.read.parquet(str(tmp_path / "replay-1/scratch/beaten-*")).count() == 1
 
 
 def test_waiting_files_share_a_batch(spark, tmp_path):
