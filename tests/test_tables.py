@@ -6,6 +6,7 @@ import os
 import pathlib
 import tempfile
 
+from starloom import jobs
 from starloom.operators import dimensions, events, orders, pageviews, sessions, staging
 from starloom.plans import loads, tables
 from starloom.plans.dated_tables import DatedTable
@@ -171,6 +172,18 @@ def test_event_loads_write_only_new_and_changed_events(spark):
     assert batches == [1, 1, 2]
 
 
+def test_repeated_merge_of_events_writes_nothing(spark, tmp_path, monkeypatch):
+    rows = [event(f"u{number}", "page_view", f"2025-02-{number} 10:00:00", number) for number in (13, 14, 15, 16)]
+    # The batch moves an event of the target to another date.
+    rows += [event("u14", "page_view", "2025-02-14 10:00:00", 14, suffix="20250215", event_date="20250215")]
+    frame(spark, rows).write.parquet(str(tmp_path / "web_events.parquet"))
+    monkeypatch.setattr(jobs, "new_run_dir", lambda spark, label: str(tmp_path / f"{label}-{tmp_path.name[:4]}1"))
+    merged = jobs.merge_upsert_events(spark, str(tmp_path))
+    assert sorted((row.user_pseudo_id, row.event_date_dt.day) for row in merged.collect()) == [
+        ("u13", 13), ("u14", 15), ("u15", 15), ("u16", 16)]
+    assert len(list(tmp_path.glob("merge-*/stg_events_*/2*"))) == 2
+
+
 def test_session_loads_write_only_new_and_changed_sessions(spark):
     rows = [event("u1", "page_view", f"2021-01-{day} 10:00:00", day) for day in (26, 27, 28)]
     # Sessions that the last shard adds events to, one of them without a client id.
