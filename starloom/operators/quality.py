@@ -15,6 +15,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.config import materialize
+
+#: Most repeated values that every task receives.
+SENT_VALUES = 50_000
+
 
 def check_not_null(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """NULL counts per column, 0 when none, from a single aggregate."""
@@ -41,9 +46,12 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
 
 
 def duplicate_rows(df: DataFrame, column: str) -> DataFrame:
-    """All rows whose non-NULL ``column`` value occurs more than once."""
-    dupes = check_unique(df, column).select(column)
-    return df.join(dupes, column, "left_semi")
+    """All rows whose non-NULL ``column`` value occurs more than once.
+
+    The values are sought first, so whole rows move between tasks only if many repeat.
+    """
+    dupes = materialize(check_unique(df, column).select(column))
+    return df.join(dupes.hint("broadcast" if dupes.count() <= SENT_VALUES else "merge"), column, "left_semi")
 
 
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:

@@ -129,3 +129,10 @@ def test_copies_are_found_with_one_shuffle_and_no_sort_before_it(spark):
         above, below = re.split(r"\bExchange\b", _planned(staged))
         assert "Sort" in above and "Sort" not in below
         assert {(r.user_pseudo_id, r.table_suffix) for r in staged.collect()} == {("u1", "20250106"), ("u2", "20250105")}
+
+
+def test_rows_with_repeated_values_are_found_without_moving_rows(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3), (None, 4), (None, 5)], "key string, value int")
+    found = quality.duplicate_rows(rows, "key")
+    assert sorted(tuple(row) for row in found.collect()) == [("a", 1), ("a", 3)]
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
